@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB) for the queries whose result SQL can state; see ``plans.reference_sql``."""
+
+from plangap.plans.reference_sql import ORACLE_SQL
+
+__all__ = ["ORACLE_SQL"]
