@@ -1,7 +1,595 @@
 """DuckDB SQL stating what each query returns, used as an independent check.
 
-Filled in below; each constant is a single SELECT over the landed tables
-registered as views under their own names.
+Every statement is one SELECT over the landed tables registered as views
+under their own names (``gas_reports``, ``source_reports``,
+``registry_pages``, ``dashboard_selections``, ``report_requests``).  The
+shared ``WITH`` prelude restates the cleaning, matching and trend rules in
+plain SQL: window functions where the Spark jobs use aggregates, cross joins
+with predicates where they use keyed equi-joins.  It is written for
+correctness, not speed.
+
+DuckDB's ``\\b`` and ``\\s`` are ASCII-only, so the name key spells out the
+Unicode word and white-space classes the Spark expression gets from ``(?U)``.
+"""
+
+from __future__ import annotations
+
+
+def _num(x: str) -> str:
+    """Lenient exact decimal parse of a text column."""
+    return f"(CASE WHEN regexp_matches(trim({x}), '^-?[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST(trim({x}) AS DECIMAL(38,10)) END)"
+
+
+def _int(x: str) -> str:
+    """Integer parse: a number with zero fraction."""
+    return (
+        f"(CASE WHEN regexp_matches(trim({x}), '^-?[0-9]+(\\.0+)?$') "
+        f"THEN TRY_CAST(regexp_extract(trim({x}), '^(-?[0-9]+)', 1) AS BIGINT) END)"
+    )
+
+
+def _year(x: str) -> str:
+    return f"TRY_CAST({_int(x)} AS SMALLINT)"
+
+
+def _id(x: str) -> str:
+    return f"NULLIF({_int(x)}, 0)"
+
+
+_WORD_SUFFIX = "'(^|[^\\pL\\pN_])(inc|ltd|ltee|ltée|corp|llc)($|[^\\pL\\pN_])'"
+_WHITE = "'[\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+'"
+
+
+def _name_key(x: str) -> str:
+    """Name key: lower, drop dots and commas, drop suffix words, collapse spaces, trim."""
+    s = f"regexp_replace(lower(coalesce({x}, '')), '[.,]', '', 'g')"
+    for _ in range(3):
+        # Adjacent suffix words share a separator, so repeat the replacement.
+        s = f"regexp_replace({s}, {_WORD_SUFFIX}, '\\1\\3', 'g')"
+    return f"trim(regexp_replace({s}, {_WHITE}, ' ', 'g'))"
+
+
+_LABELS = """CASE source_category
+    WHEN 'EC_GeneralStationaryCombustionEmissions' THEN 'Stationary Fuel Combustion'
+    WHEN 'EC_IndustrialProcessEmissions' THEN 'Industrial Process'
+    WHEN 'EC_OnSiteTransportationEmissions' THEN 'On-site Transportation'
+    WHEN 'EC_WasteEmissions' THEN 'Waste'
+    WHEN 'EC_WastewaterEmissions' THEN 'Wastewater'
+    WHEN 'EC_VentingEmissions' THEN 'Fugitives (Venting)'
+    WHEN 'EC_FlaringEmissions' THEN 'Fugitives (Flaring)'
+    WHEN 'EC_FugitiveEmissions' THEN 'Fugitives (Leakage)'
+    WHEN 'EC_CO2BiomassCombustion' THEN 'CO2 from Biomass Combustion'
+    ELSE source_category END"""
+
+_TIER = """CASE WHEN latest_year_co2e_tonnes >= 100000 THEN 'Top emitter (100kt+)'
+    WHEN latest_year_co2e_tonnes >= 25000 THEN 'Large emitter (25-100kt)'
+    ELSE 'Reporting threshold (10-25kt)' END"""
+
+
+def _member(arr: str, value: str) -> str:
+    """Slicer predicate: unset (null or empty) passes; else null-safe membership."""
+    return f"({arr} IS NULL OR len({arr}) = 0 OR len(list_filter({arr}, lambda x: x IS NOT DISTINCT FROM {value})) > 0)"
+
+
+PRELUDE = f"""
+WITH
+gp AS (
+  SELECT *, {_year('reference_year')} AS year, {_id('npri_id')} AS npri_id_p FROM gas_reports
+),
+latest AS (
+  SELECT ghgrp_id, year AS latest_year, facility_name, npri_id_p AS npri_id, province, naics_code, naics_description
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY ghgrp_id
+      ORDER BY year DESC NULLS LAST, facility_name ASC NULLS LAST, npri_id_p ASC NULLS LAST,
+               province ASC NULLS LAST, naics_code ASC NULLS LAST, naics_description ASC NULLS LAST) AS rn
+    FROM gp)
+  WHERE rn = 1
+),
+dim AS (
+  SELECT CAST(row_number() OVER (ORDER BY latest_year DESC NULLS LAST, ghgrp_id ASC NULLS LAST) AS INTEGER) AS facility_id,
+         ghgrp_id, facility_name, npri_id, province, naics_code, naics_description, latest_year
+  FROM latest
+),
+unp AS (
+  SELECT ghgrp_id, year, 'CO2' AS gas_type, {_num('co2_tonnes')} AS quantity_tonnes, {_num('co2_tonnes')} AS quantity_co2e_tonnes FROM gp
+  UNION ALL SELECT ghgrp_id, year, 'CH4', {_num('ch4_tonnes')}, {_num('ch4_co2e')} FROM gp
+  UNION ALL SELECT ghgrp_id, year, 'N2O', {_num('n2o_tonnes')}, {_num('n2o_co2e')} FROM gp
+  UNION ALL SELECT ghgrp_id, year, 'HFC', NULL, {_num('hfc_total_co2e')} FROM gp
+  UNION ALL SELECT ghgrp_id, year, 'PFC', NULL, {_num('pfc_total_co2e')} FROM gp
+  UNION ALL SELECT ghgrp_id, year, 'SF6', {_num('sf6_tonnes')}, {_num('sf6_co2e')} FROM gp
+),
+gf AS (
+  SELECT d.facility_id, u.year, u.gas_type,
+         CAST(round(u.quantity_tonnes, 2) AS DECIMAL(18,2)) AS quantity_tonnes,
+         CAST(round(u.quantity_co2e_tonnes, 2) AS DECIMAL(18,2)) AS quantity_co2e_tonnes
+  FROM unp u LEFT JOIN dim d ON u.ghgrp_id IS NOT DISTINCT FROM d.ghgrp_id
+  WHERE u.quantity_co2e_tonnes IS NOT NULL AND u.quantity_co2e_tonnes <> 0 AND u.year IS NOT NULL
+),
+srck AS (
+  SELECT s.*, d.facility_id FROM source_reports s LEFT JOIN dim d ON s.ghgrp_id = d.ghgrp_id
+),
+sf AS (
+  SELECT facility_id, {_year('reference_year')} AS year, {_LABELS} AS source_category,
+         CAST(round({_num('quantity_co2e_tonnes')}, 2) AS DECIMAL(18,2)) AS quantity_co2e_tonnes
+  FROM srck WHERE facility_id IS NOT NULL AND source_category IS NOT NULL
+),
+yt AS (
+  SELECT facility_id, year, SUM(quantity_co2e_tonnes) AS total FROM gf GROUP BY facility_id, year
+),
+lt AS (SELECT facility_id, max(year) AS latest_year FROM yt GROUP BY facility_id),
+bs AS (
+  SELECT y.facility_id, max(y.year) AS base_year FROM yt y JOIN lt ON y.facility_id = lt.facility_id
+  WHERE y.year <= lt.latest_year - 3 GROUP BY y.facility_id
+),
+pk AS (SELECT facility_id, max(total) AS peak_total FROM yt GROUP BY facility_id),
+tr AS (
+  SELECT lt.facility_id, CAST(lt.latest_year AS SMALLINT) AS latest_year,
+         CAST(ly.total AS DECIMAL(18,2)) AS latest_year_co2e_tonnes,
+         CAST(CASE WHEN b.total IS NULL OR b.total = 0 THEN NULL
+                   ELSE round_even((ly.total - b.total) * 100 / b.total, 2) END AS DECIMAL(10,2)) AS trend,
+         CASE WHEN b.total <> 0 AND pk.peak_total <> 0 AND b.total < pk.peak_total * 0.01 THEN 'low_base' END AS flag,
+         CAST(bs.base_year AS SMALLINT) AS base_year, b.total AS base_total, pk.peak_total
+  FROM lt
+  JOIN yt ly ON ly.facility_id = lt.facility_id AND ly.year = lt.latest_year
+  LEFT JOIN bs ON bs.facility_id = lt.facility_id
+  LEFT JOIN yt b ON b.facility_id = bs.facility_id AND b.year = bs.base_year
+  JOIN pk ON pk.facility_id = lt.facility_id
+),
+flat AS (
+  SELECT r.npriID AS npri_id, r.ghgrpID AS ghgrp_id, r."year" AS year, r.company AS company,
+         r.facility AS facility_name, r.city AS city, r.province.en AS province, r.naics.id AS naics_code,
+         r.naics.en AS naics_description, r.reportType.en AS report_type,
+         r.hasP2Plan AS has_p2_plan, r.hasP2Activity AS has_p2_activity
+  FROM (SELECT unnest(data) AS r FROM registry_pages)
+),
+dd AS (
+  SELECT DISTINCT npri_id, ghgrp_id, year, facility_name, province, naics_code, has_p2_plan, has_p2_activity FROM flat
+),
+rec AS (
+  SELECT {_id('npri_id')} AS npri_id, {_year('year')} AS year, facility_name, has_p2_plan, has_p2_activity,
+         {_name_key('facility_name')} AS k
+  FROM dd
+),
+idl AS (SELECT npri_id, min(facility_id) AS fid FROM dim WHERE npri_id IS NOT NULL GROUP BY npri_id),
+nml AS (SELECT {_name_key('facility_name')} AS k, max(facility_id) AS fid FROM dim GROUP BY 1),
+mt AS (
+  SELECT r.npri_id, r.year, r.facility_name, r.has_p2_plan, r.has_p2_activity, i.fid AS by_id, n.fid AS by_name
+  FROM rec r
+  LEFT JOIN idl i ON r.npri_id = i.npri_id
+  LEFT JOIN nml n ON i.fid IS NULL AND r.k = n.k
+),
+mf AS (
+  SELECT npri_id, year, facility_name, CAST(coalesce(by_id, by_name) AS INTEGER) AS facility_id,
+         CASE WHEN by_id IS NOT NULL THEN 'id' WHEN by_name IS NOT NULL THEN 'name' END AS match_method,
+         has_p2_plan, has_p2_activity
+  FROM mt
+),
+p2 AS (
+  SELECT facility_id, npri_id, year, coalesce(has_p2_plan, true) AS has_p2_plan,
+         coalesce(has_p2_activity, true) AS has_p2_activity
+  FROM mf
+),
+fl AS (
+  SELECT facility_id, year, has_p2_plan, has_p2_activity FROM (
+    SELECT *, row_number() OVER (PARTITION BY facility_id
+      ORDER BY year DESC NULLS LAST, npri_id ASC NULLS LAST, has_p2_plan DESC, has_p2_activity DESC) AS rn
+    FROM p2 WHERE facility_id IS NOT NULL)
+  WHERE rn = 1
+),
+en AS (
+  SELECT d.facility_id, d.facility_name, d.province, d.naics_description, t.latest_year,
+         t.latest_year_co2e_tonnes, t.trend AS three_year_emissions_trend_pct, t.flag AS trend_baseline_flag,
+         CAST(coalesce(CAST(f.has_p2_plan AS INTEGER), 0) AS INTEGER) AS has_p2_plan,
+         CAST(coalesce(CAST(f.has_p2_activity AS INTEGER), 0) AS INTEGER) AS has_p2_activity,
+         f.facility_id IS NOT NULL AS has_record
+  FROM dim d LEFT JOIN tr t ON t.facility_id = d.facility_id LEFT JOIN fl f ON f.facility_id = d.facility_id
+),
+gap AS (
+  SELECT facility_id, facility_name, province, naics_description, latest_year, latest_year_co2e_tonnes,
+         three_year_emissions_trend_pct, trend_baseline_flag, has_p2_plan, has_p2_activity, {_TIER} AS emitter_tier,
+         has_record
+  FROM en
+),
+pass_all AS (
+  SELECT s.selection_id, g.* FROM dashboard_selections s, gap g
+  WHERE {_member('s.provinces', 'g.province')} AND {_member('s.sectors', 'g.naics_description')}
+    AND {_member('s.tiers', 'g.emitter_tier')} AND {_member('s.plan_flags', 'g.has_p2_plan')}
+),
+pass_ps AS (
+  SELECT s.selection_id, g.*, {_member('s.plan_flags', 'g.has_p2_plan')} AS plan_ok FROM dashboard_selections s, gap g
+  WHERE {_member('s.provinces', 'g.province')} AND {_member('s.sectors', 'g.naics_description')}
+),
+drill AS (
+  SELECT selection_id, facility_name, province, naics_description, has_p2_plan,
+         CAST(sum(latest_year_co2e_tonnes) AS DECIMAL(28,2)) AS total_co2e,
+         CAST(sum(three_year_emissions_trend_pct) AS DECIMAL(20,2)) AS trend_sum
+  FROM pass_all GROUP BY ALL
+  HAVING sum(latest_year_co2e_tonnes) IS NOT NULL OR sum(three_year_emissions_trend_pct) IS NOT NULL
+),
+prov AS (
+  SELECT province, count(*) AS facility_count, CAST(sum(latest_year_co2e_tonnes) AS DECIMAL(28,2)) AS total_co2e_tonnes,
+         CAST(count(*) FILTER (WHERE has_p2_plan = 1) AS DOUBLE) / count(*) AS pct_with_p2_plan
+  FROM en GROUP BY province
+),
+sect AS (
+  SELECT naics_description, count(*) AS facility_count,
+         CAST(sum(latest_year_co2e_tonnes) AS DECIMAL(28,2)) AS total_co2e_tonnes,
+         CAST(avg(latest_year_co2e_tonnes) AS DOUBLE) AS avg_co2e_tonnes,
+         CAST(count(*) FILTER (WHERE has_p2_plan = 1) AS DOUBLE) / count(*) AS pct_with_p2_plan,
+         CAST(avg(three_year_emissions_trend_pct) AS DOUBLE) AS avg_3yr_trend_pct
+  FROM en GROUP BY naics_description
+),
+tbg AS (
+  SELECT year, gas_type, CAST(sum(quantity_co2e_tonnes) AS DECIMAL(28,2)) AS total_co2e_tonnes,
+         count(DISTINCT facility_id) AS reporting_facility_count
+  FROM gf GROUP BY year, gas_type
+),
+choices AS (
+  SELECT DISTINCT province FROM gap WHERE emitter_tier = 'Top emitter (100kt+)' AND province IS NOT NULL
+),
+wanted AS (
+  SELECT DISTINCT request_id, p AS province FROM (SELECT request_id, unnest(provinces) AS p FROM report_requests WHERE provinces IS NOT NULL)
+  WHERE p IS NOT NULL
+  UNION
+  SELECT r.request_id, c.province FROM report_requests r, choices c WHERE r.provinces IS NULL
+),
+report AS (
+  SELECT w.request_id, g.province, g.facility_name, g.naics_description, g.latest_year_co2e_tonnes,
+         g.has_p2_plan, g.has_p2_activity,
+         CAST(row_number() OVER (PARTITION BY w.request_id ORDER BY g.province ASC, g.latest_year_co2e_tonnes DESC NULLS LAST,
+              g.facility_name ASC NULLS LAST, g.facility_id ASC) AS INTEGER) AS line_no
+  FROM wanted w JOIN gap g ON g.province = w.province WHERE g.emitter_tier = 'Top emitter (100kt+)'
+)
 """
 
-ORACLE_SQL: dict[str, str] = {}
+
+def _q(body: str) -> str:
+    return PRELUDE + body
+
+
+PARSE_GAS_IDENTITY_SQL = _q(
+    """SELECT ghgrp_id, year, facility_name, province, npri_id_p AS npri_id, naics_code, naics_description FROM gp"""
+)
+
+UNPIVOT_GAS_MEASURES_SQL = _q(
+    """SELECT ghgrp_id, year, gas_type, CAST(quantity_tonnes AS DECIMAL(38,10)) AS quantity_tonnes,
+       CAST(quantity_co2e_tonnes AS DECIMAL(38,10)) AS quantity_co2e_tonnes FROM unp"""
+)
+
+GAS_FACT_ROWS_SQL = _q("SELECT * FROM gf")
+
+FACILITY_DIMENSION_SQL = _q(
+    "SELECT facility_id, ghgrp_id, facility_name, npri_id, province, naics_code, naics_description FROM dim"
+)
+
+LATEST_FACILITY_ATTRIBUTES_SQL = _q(
+    "SELECT ghgrp_id, latest_year, facility_name, npri_id, province, naics_code, naics_description FROM latest"
+)
+
+PARSE_MEASURE_VALUES_SQL = _q(
+    f"""SELECT text, {_num('text')} AS value FROM (
+      SELECT DISTINCT unnest([co2_tonnes, ch4_tonnes, ch4_co2e, n2o_tonnes, n2o_co2e, hfc_total_co2e,
+                              pfc_total_co2e, sf6_tonnes, sf6_co2e]) AS text FROM gas_reports)
+    WHERE text IS NOT NULL"""
+)
+
+CLEAN_NPRI_IDS_SQL = _q(
+    f"""SELECT text, {_id('text')} AS npri_id FROM (
+      SELECT npri_id AS text FROM gas_reports UNION SELECT npri_id FROM source_reports UNION SELECT npri_id FROM flat)
+    WHERE text IS NOT NULL"""
+)
+
+SOURCE_CATEGORY_LABELS_SQL = _q(f"SELECT source_category, {_LABELS} AS label FROM (SELECT DISTINCT source_category FROM source_reports)")
+
+SOURCE_FACT_ROWS_SQL = _q("SELECT * FROM sf")
+
+SOURCE_REJECTS_SQL = _q(
+    """SELECT ghgrp_id, reference_year, source_category, quantity_co2e_tonnes,
+       CASE WHEN facility_id IS NULL THEN 'orphan_facility' ELSE 'blank_category' END AS reason
+    FROM srck WHERE facility_id IS NULL OR source_category IS NULL"""
+)
+
+FLATTEN_REGISTRY_PAGES_SQL = _q("SELECT * FROM flat")
+
+DEDUPE_REGISTRY_ROWS_SQL = _q("SELECT * FROM dd")
+
+REGISTRY_MATCH_BY_ID_SQL = _q(
+    "SELECT r.npri_id, r.year, r.facility_name, CAST(i.fid AS INTEGER) AS facility_id FROM rec r LEFT JOIN idl i ON r.npri_id = i.npri_id"
+)
+
+REGISTRY_MATCH_WITH_FALLBACK_SQL = _q("SELECT npri_id, year, facility_name, facility_id, match_method FROM mf")
+
+CLEAN_REGISTRY_RECORDS_SQL = _q("SELECT * FROM p2")
+
+REGISTRY_MATCH_AUDIT_SQL = _q(
+    """SELECT count(*) AS total_records, count(*) FILTER (WHERE match_method = 'id') AS matched_by_id,
+       count(*) FILTER (WHERE match_method = 'name') AS matched_by_name,
+       count(*) FILTER (WHERE match_method IS NULL) AS unmatched FROM mf"""
+)
+
+LATEST_P2_FLAGS_SQL = _q("SELECT * FROM fl")
+
+REGISTRY_FLAG_VALUES_SQL = _q(
+    """SELECT npri_id, year, coalesce(has_p2_plan, true) AS has_p2_plan,
+       coalesce(has_p2_activity, true) AS has_p2_activity FROM flat"""
+)
+
+FACILITY_NAME_KEYS_SQL = _q(
+    f"""SELECT facility_name, {_name_key('facility_name')} AS name_key FROM (
+      SELECT facility_name FROM gas_reports UNION SELECT facility_name FROM flat)"""
+)
+
+REGISTRY_MATCH_TIES_SQL = _q(
+    f"""SELECT 'id' AS kind, CAST(npri_id AS VARCHAR) AS value, count(*) AS facility_count, min(facility_id) AS chosen_facility_id
+    FROM dim WHERE npri_id IS NOT NULL GROUP BY npri_id HAVING count(*) >= 2
+    UNION ALL
+    SELECT 'name', {_name_key('facility_name')}, count(*), max(facility_id) FROM dim GROUP BY 2 HAVING count(*) >= 2"""
+)
+
+FACILITY_YEARLY_TOTALS_SQL = _q("SELECT facility_id, year, CAST(total AS DECIMAL(28,2)) AS total_co2e_tonnes FROM yt")
+
+LATEST_YEAR_TOTALS_SQL = _q(
+    "SELECT facility_id, latest_year, CAST(latest_year_co2e_tonnes AS DECIMAL(28,2)) AS latest_total FROM tr"
+)
+
+PEAK_TOTALS_SQL = _q(
+    """SELECT y.facility_id, CAST(pk.peak_total AS DECIMAL(28,2)) AS peak_total, CAST(min(y.year) AS SMALLINT) AS peak_year
+    FROM yt y JOIN pk ON y.facility_id = pk.facility_id AND y.total = pk.peak_total GROUP BY y.facility_id, pk.peak_total"""
+)
+
+FACILITY_BASELINE_ASOF_SQL = _q(
+    "SELECT facility_id, latest_year, base_year, CAST(base_total AS DECIMAL(28,2)) AS base_total FROM tr"
+)
+
+FACILITY_TRENDS_SQL = _q(
+    """SELECT facility_id, latest_year, latest_year_co2e_tonnes, trend AS three_year_emissions_trend_pct,
+       flag AS trend_baseline_flag FROM tr"""
+)
+
+LOW_BASE_FACILITIES_SQL = _q(
+    """SELECT facility_id, facility_name, province, latest_year_co2e_tonnes, three_year_emissions_trend_pct
+    FROM en WHERE trend_baseline_flag = 'low_base'"""
+)
+
+ENRICHED_FLAGS_SQL = _q("SELECT facility_id, has_p2_plan, has_p2_activity, has_record FROM en")
+
+PLAN_GAP_ANALYSIS_SQL = _q("SELECT * EXCLUDE (has_record) FROM gap")
+
+EMITTER_TIERS_SQL = _q(
+    """SELECT emitter_tier, count(*) AS facility_count, CAST(sum(latest_year_co2e_tonnes) AS DECIMAL(28,2)) AS total_co2e_tonnes
+    FROM gap GROUP BY emitter_tier"""
+)
+
+TOP_EMITTERS_SQL = _q(
+    """SELECT facility_id, facility_name, province, naics_description, latest_year, latest_year_co2e_tonnes, has_p2_plan
+    FROM en WHERE latest_year_co2e_tonnes >= 100000"""
+)
+
+TOP_EMITTERS_WITHOUT_PLAN_SQL = _q(
+    """SELECT facility_id, facility_name, province, naics_description, latest_year, latest_year_co2e_tonnes, has_p2_plan,
+       has_record FROM en WHERE latest_year_co2e_tonnes >= 100000 AND has_p2_plan = 0"""
+)
+
+TOP_EMITTER_HEADLINE_SQL = _q(
+    """SELECT count(*) AS top_emitters, count(*) FILTER (WHERE has_p2_plan = 0) AS without_plan,
+       round_even(100.0 * count(*) FILTER (WHERE has_p2_plan = 0) / count(*), 1) AS pct_without_plan
+    FROM en WHERE latest_year_co2e_tonnes >= 100000 HAVING count(*) > 0"""
+)
+
+HEADLINE_MATCHED_ONLY_SQL = _q(
+    """SELECT count(*) FILTER (WHERE has_record) AS matched_top_emitters,
+       count(*) FILTER (WHERE has_record AND has_p2_plan = 0) AS matched_without_plan,
+       round_even(100.0 * count(*) FILTER (WHERE has_record AND has_p2_plan = 0)
+                  / NULLIF(count(*) FILTER (WHERE has_record), 0), 1) AS matched_pct_without_plan,
+       count(*) FILTER (WHERE NOT has_record) AS unmatched_top_emitters,
+       round_even(100.0 * count(*) FILTER (WHERE NOT has_record) / count(*), 1) AS unmatched_pct
+    FROM en WHERE latest_year_co2e_tonnes >= 100000 HAVING count(*) > 0"""
+)
+
+UNMATCHED_TOP_EMITTERS_SQL = _q(
+    """SELECT naics_description, count(*) AS facility_count, CAST(sum(latest_year_co2e_tonnes) AS DECIMAL(28,2)) AS total_co2e_tonnes
+    FROM en WHERE latest_year_co2e_tonnes >= 100000 AND NOT has_record GROUP BY naics_description"""
+)
+
+SECTOR_SUMMARY_SQL = _q("SELECT * FROM sect")
+
+PROVINCE_SUMMARY_SQL = _q("SELECT * FROM prov")
+
+EMISSIONS_TREND_BY_GAS_SQL = _q("SELECT * FROM tbg")
+
+SECTOR_RANKING_SQL = _q(
+    """SELECT CAST(row_number() OVER (ORDER BY total_co2e_tonnes DESC NULLS LAST, naics_description ASC NULLS LAST) AS INTEGER) AS position,
+       naics_description, total_co2e_tonnes, pct_with_p2_plan FROM sect"""
+)
+
+PROVINCE_PLAN_SHARE_SQL = _q(
+    """SELECT province, pct_with_p2_plan, pct_with_p2_plan / NULLIF(sum(pct_with_p2_plan) OVER (), 0) AS share FROM prov"""
+)
+
+GAS_SERIES_BY_YEAR_SQL = _q(
+    """SELECT year,
+       max(total_co2e_tonnes) FILTER (WHERE gas_type = 'CO2') AS co2,
+       max(total_co2e_tonnes) FILTER (WHERE gas_type = 'CH4') AS ch4,
+       max(total_co2e_tonnes) FILTER (WHERE gas_type = 'N2O') AS n2o,
+       max(total_co2e_tonnes) FILTER (WHERE gas_type = 'HFC') AS hfc,
+       max(total_co2e_tonnes) FILTER (WHERE gas_type = 'PFC') AS pfc,
+       max(total_co2e_tonnes) FILTER (WHERE gas_type = 'SF6') AS sf6
+    FROM tbg GROUP BY year"""
+)
+
+SLICER_VALUE_LISTS_SQL = _q(
+    """SELECT slicer, value, CAST(row_number() OVER (PARTITION BY slicer ORDER BY value ASC NULLS FIRST) AS INTEGER) AS position
+    FROM (
+      SELECT DISTINCT 'province' AS slicer, province AS value FROM gap
+      UNION SELECT DISTINCT 'sector', naics_description FROM gap
+      UNION SELECT DISTINCT 'tier', emitter_tier FROM gap
+      UNION SELECT DISTINCT 'plan', CAST(has_p2_plan AS VARCHAR) FROM gap)"""
+)
+
+DASHBOARD_FACILITY_TABLE_SQL = _q(
+    """SELECT facility_id, facility_name, province, naics_description, latest_year, latest_year_co2e_tonnes,
+       three_year_emissions_trend_pct, trend_baseline_flag, has_p2_plan, has_p2_activity = 1 AS has_p2_activity, emitter_tier
+    FROM gap"""
+)
+
+REPORT_PROVINCE_CHOICES_SQL = _q(
+    "SELECT CAST(row_number() OVER (ORDER BY province) AS INTEGER) AS position, province FROM choices"
+)
+
+TOP_EMITTERS_REPORT_SQL = _q("SELECT * FROM report")
+
+GROUPED_REPORT_ROWS_SQL = _q(
+    """SELECT DISTINCT request_id, province, 'header' AS row_type, 0 AS line_no, NULL::VARCHAR AS facility_name,
+       NULL::VARCHAR AS naics_description, NULL::VARCHAR AS co2e_text, NULL::VARCHAR AS plan_text, NULL::VARCHAR AS activity_text
+    FROM report
+    UNION ALL
+    SELECT request_id, province, 'detail', line_no, facility_name, naics_description,
+       format('{:,}', CAST(round(latest_year_co2e_tonnes, 0) AS BIGINT)),
+       CASE WHEN has_p2_plan = 1 THEN 'Yes' ELSE 'No' END, CASE WHEN has_p2_activity = 1 THEN 'Yes' ELSE 'No' END
+    FROM report"""
+)
+
+SLICER_FILTERED_FACILITIES_SQL = _q("SELECT selection_id, facility_id FROM pass_all")
+
+KPI_TOTAL_CO2E_SQL = _q(
+    """SELECT s.selection_id, CAST(sum(p.latest_year_co2e_tonnes) AS DECIMAL(28,2)) AS total_co2e
+    FROM dashboard_selections s LEFT JOIN pass_all p ON p.selection_id = s.selection_id GROUP BY s.selection_id"""
+)
+
+KPI_TOTAL_FACILITIES_SQL = _q(
+    """SELECT s.selection_id, NULLIF(count(p.facility_id), 0) AS total_facilities
+    FROM dashboard_selections s LEFT JOIN pass_all p ON p.selection_id = s.selection_id GROUP BY s.selection_id"""
+)
+
+KPI_PCT_TOP_WITHOUT_PLAN_SQL = _q(
+    """SELECT s.selection_id,
+       CAST(NULLIF(count(p.facility_id) FILTER (WHERE p.emitter_tier = 'Top emitter (100kt+)' AND p.has_p2_plan = 0), 0) AS DOUBLE)
+       / NULLIF(count(p.facility_id) FILTER (WHERE p.emitter_tier = 'Top emitter (100kt+)' AND p.plan_ok), 0) AS pct_top_without_plan
+    FROM dashboard_selections s LEFT JOIN pass_ps p ON p.selection_id = s.selection_id GROUP BY s.selection_id"""
+)
+
+KPI_AVG_TREND_SQL = _q(
+    """SELECT s.selection_id, CAST(avg(p.three_year_emissions_trend_pct) AS DOUBLE) AS avg_trend
+    FROM dashboard_selections s LEFT JOIN pass_all p ON p.selection_id = s.selection_id GROUP BY s.selection_id"""
+)
+
+FACILITY_DRILLDOWN_SQL = _q("SELECT * FROM drill")
+
+DRILLDOWN_ORDER_SQL = _q(
+    """SELECT selection_id,
+       CAST(row_number() OVER (PARTITION BY selection_id ORDER BY has_p2_plan ASC, total_co2e DESC NULLS LAST,
+            facility_name ASC NULLS LAST, province ASC NULLS LAST, naics_description ASC NULLS LAST) AS INTEGER) AS position,
+       facility_name, province, naics_description, has_p2_plan, total_co2e, trend_sum
+    FROM drill"""
+)
+
+SUMMARY_CROSS_FILTER_SQL = _q("SELECT selection_id, facility_id FROM pass_ps")
+
+IDENTITY_FRAGMENTATION_SQL = _q(
+    f"""SELECT ghgrp_id, count(DISTINCT {_name_key('facility_name')}) AS name_keys FROM gas_reports
+    WHERE ghgrp_id IS NOT NULL GROUP BY ghgrp_id HAVING count(DISTINCT {_name_key('facility_name')}) >= 2"""
+)
+
+REPEATED_FACILITY_YEARS_SQL = _q(
+    """SELECT ghgrp_id, year, sum(n) AS row_count, count(*) AS distinct_rows FROM (
+      SELECT ghgrp_id, year, count(*) AS n FROM gp
+      GROUP BY ghgrp_id, reference_year, facility_name, province, npri_id, naics_code, naics_description, company_name,
+               co2_tonnes, ch4_tonnes, ch4_co2e, n2o_tonnes, n2o_co2e, hfc_total_co2e, pfc_total_co2e, sf6_tonnes,
+               sf6_co2e, year
+    ) GROUP BY ghgrp_id, year HAVING sum(n) >= 2"""
+)
+
+CONFLICTING_REGISTRY_FLAGS_SQL = _q(
+    """SELECT npri_id, year, count(*) AS record_count, bool_or(coalesce(has_p2_plan, false)) AS any_plan FROM dd
+    GROUP BY npri_id, year HAVING count(DISTINCT (has_p2_plan, has_p2_activity)) >= 2"""
+)
+
+NAME_VARIANTS_PER_FACILITY_SQL = _q(
+    f"""SELECT d.facility_id, count(DISTINCT coalesce(g.facility_name, chr(0) || 'null')) AS name_texts,
+       count(DISTINCT {_name_key('g.facility_name')}) AS name_keys
+    FROM gas_reports g JOIN dim d ON g.ghgrp_id IS NOT DISTINCT FROM d.ghgrp_id GROUP BY d.facility_id"""
+)
+
+CLEANING_AUDIT_SQL = _q(
+    """SELECT (SELECT count(*) FROM dim) AS facilities, (SELECT count(*) FROM gf) AS gas_rows,
+       (SELECT count(*) FROM sf) AS source_rows,
+       (SELECT count(*) FROM srck WHERE facility_id IS NULL) AS orphan_source_rows,
+       (SELECT count(*) FROM srck WHERE facility_id IS NOT NULL AND source_category IS NULL) AS blank_category_rows,
+       (SELECT count(*) FROM flat) - (SELECT count(*) FROM dd) AS registry_duplicates,
+       NULLIF(GREATEST((SELECT count(*) FROM (SELECT DISTINCT facility_name FROM gas_reports)) - (SELECT count(*) FROM dim), 0), 0)
+         AS name_variants"""
+)
+
+ORPHAN_FACT_ROWS_SQL = _q(
+    """SELECT 'fact_emissions_by_gas' AS child_table, facility_id, year FROM gf WHERE facility_id IS NULL
+       OR facility_id NOT IN (SELECT facility_id FROM dim)
+    UNION ALL SELECT 'fact_emissions_by_source', facility_id, year FROM sf
+       WHERE facility_id IS NULL OR facility_id NOT IN (SELECT facility_id FROM dim)
+    UNION ALL SELECT 'fact_facility_enriched', facility_id, NULL::SMALLINT FROM en
+       WHERE facility_id IS NULL OR facility_id NOT IN (SELECT facility_id FROM dim)"""
+)
+
+ORACLE_SQL: dict[str, str] = {
+    "parse_gas_identity": PARSE_GAS_IDENTITY_SQL,
+    "unpivot_gas_measures": UNPIVOT_GAS_MEASURES_SQL,
+    "gas_fact_rows": GAS_FACT_ROWS_SQL,
+    "facility_dimension": FACILITY_DIMENSION_SQL,
+    "latest_facility_attributes": LATEST_FACILITY_ATTRIBUTES_SQL,
+    "parse_measure_values": PARSE_MEASURE_VALUES_SQL,
+    "clean_npri_ids": CLEAN_NPRI_IDS_SQL,
+    "source_category_labels": SOURCE_CATEGORY_LABELS_SQL,
+    "source_fact_rows": SOURCE_FACT_ROWS_SQL,
+    "source_rejects": SOURCE_REJECTS_SQL,
+    "flatten_registry_pages": FLATTEN_REGISTRY_PAGES_SQL,
+    "dedupe_registry_rows": DEDUPE_REGISTRY_ROWS_SQL,
+    "registry_pages_stream": DEDUPE_REGISTRY_ROWS_SQL,
+    "registry_match_by_id": REGISTRY_MATCH_BY_ID_SQL,
+    "registry_match_with_fallback": REGISTRY_MATCH_WITH_FALLBACK_SQL,
+    "clean_registry_records": CLEAN_REGISTRY_RECORDS_SQL,
+    "registry_documents": CLEAN_REGISTRY_RECORDS_SQL,
+    "registry_match_audit": REGISTRY_MATCH_AUDIT_SQL,
+    "latest_p2_flags": LATEST_P2_FLAGS_SQL,
+    "registry_flag_values": REGISTRY_FLAG_VALUES_SQL,
+    "facility_name_keys": FACILITY_NAME_KEYS_SQL,
+    "registry_match_ties": REGISTRY_MATCH_TIES_SQL,
+    "facility_yearly_totals": FACILITY_YEARLY_TOTALS_SQL,
+    "latest_year_totals": LATEST_YEAR_TOTALS_SQL,
+    "peak_totals": PEAK_TOTALS_SQL,
+    "facility_baseline_asof": FACILITY_BASELINE_ASOF_SQL,
+    "facility_trends": FACILITY_TRENDS_SQL,
+    "low_base_facilities": LOW_BASE_FACILITIES_SQL,
+    "enriched_flags": ENRICHED_FLAGS_SQL,
+    "plan_gap_analysis": PLAN_GAP_ANALYSIS_SQL,
+    "emitter_tiers": EMITTER_TIERS_SQL,
+    "top_emitters": TOP_EMITTERS_SQL,
+    "top_emitters_without_plan": TOP_EMITTERS_WITHOUT_PLAN_SQL,
+    "top_emitter_headline": TOP_EMITTER_HEADLINE_SQL,
+    "headline_matched_only": HEADLINE_MATCHED_ONLY_SQL,
+    "unmatched_top_emitters": UNMATCHED_TOP_EMITTERS_SQL,
+    "sector_summary": SECTOR_SUMMARY_SQL,
+    "province_summary": PROVINCE_SUMMARY_SQL,
+    "emissions_trend_by_gas": EMISSIONS_TREND_BY_GAS_SQL,
+    "sector_ranking": SECTOR_RANKING_SQL,
+    "province_plan_share": PROVINCE_PLAN_SHARE_SQL,
+    "gas_series_by_year": GAS_SERIES_BY_YEAR_SQL,
+    "slicer_value_lists": SLICER_VALUE_LISTS_SQL,
+    "dashboard_facility_table": DASHBOARD_FACILITY_TABLE_SQL,
+    "report_province_choices": REPORT_PROVINCE_CHOICES_SQL,
+    "top_emitters_report": TOP_EMITTERS_REPORT_SQL,
+    "grouped_report_rows": GROUPED_REPORT_ROWS_SQL,
+    "slicer_filtered_facilities": SLICER_FILTERED_FACILITIES_SQL,
+    "kpi_total_co2e": KPI_TOTAL_CO2E_SQL,
+    "kpi_total_facilities": KPI_TOTAL_FACILITIES_SQL,
+    "kpi_pct_top_without_plan": KPI_PCT_TOP_WITHOUT_PLAN_SQL,
+    "kpi_avg_trend": KPI_AVG_TREND_SQL,
+    "facility_drilldown": FACILITY_DRILLDOWN_SQL,
+    "drilldown_order": DRILLDOWN_ORDER_SQL,
+    "summary_cross_filter": SUMMARY_CROSS_FILTER_SQL,
+    "identity_fragmentation": IDENTITY_FRAGMENTATION_SQL,
+    "repeated_facility_years": REPEATED_FACILITY_YEARS_SQL,
+    "conflicting_registry_flags": CONFLICTING_REGISTRY_FLAGS_SQL,
+    "name_variants_per_facility": NAME_VARIANTS_PER_FACILITY_SQL,
+    "cleaning_audit": CLEANING_AUDIT_SQL,
+    "orphan_fact_rows": ORPHAN_FACT_ROWS_SQL,
+}
