@@ -55,9 +55,9 @@ def sector_summary(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("naics_description").agg(
         F.count(F.lit(1)).alias("facility_count"),
         F.sum("latest_year_co2e_tonnes").alias("total_co2e_tonnes"),
-        F.avg("latest_year_co2e_tonnes").cast("double").alias("avg_co2e_tonnes"),
+        F.avg(F.col("latest_year_co2e_tonnes").cast("double")).alias("avg_co2e_tonnes"),
         _plan_rate().alias("pct_with_p2_plan"),
-        F.avg("three_year_emissions_trend_pct").cast("double").alias("avg_3yr_trend_pct"),
+        F.avg(F.col("three_year_emissions_trend_pct").cast("double")).alias("avg_3yr_trend_pct"),
     )
 
 
