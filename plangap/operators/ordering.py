@@ -8,9 +8,12 @@ key costs no more than any other.
 ``ordered_position`` numbers rows 1..N (per group, optionally) in a total
 order.  A global ``row_number`` would sort everything in one task; instead the
 rows are range-partitioned on the order, numbered locally, and shifted by the
-running row counts of the preceding partitions.  The ranged rows are
-checkpointed so the partitioning the counts were taken from is the one that
-gets numbered, even if executors are lost and stages are recomputed.
+running row counts of the preceding partitions.  The ranged rows, with their
+partition and local position, are written once to the shared folder, so the
+partitioning the counts were taken from is the one that gets numbered even if
+executors are lost and stages are recomputed.  Reading them back also gives
+the planner real size statistics for the numbered table (a dimension can then
+be broadcast when small and shuffled when not).
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plangap.session import shared_root
+from plangap.session import new_work_dir
 
 # (column name, descending?) pairs; nulls always sort last.
 OrderSpec = Sequence[tuple[str, bool]]
@@ -77,16 +80,18 @@ def ordered_position(
     (one row per partition and group) is combined in one place.
     """
     spark = df.sparkSession
-    shared_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(c).asc_nulls_last() for c in partition_by] + sort_columns(order)
-    ranged = (
+    staged = new_work_dir(spark, "positions")
+    (
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.mode("errorifexists")
+        .parquet(staged)
     )
+    ranged = spark.read.parquet(staged)
     counts = ranged.groupBy("_pid", *partition_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )

@@ -182,3 +182,26 @@ def grouped_report(report: DataFrame) -> DataFrame:
         yes_no("has_p2_activity").alias("activity_text"),
     )
     return headers.unionByName(details)
+
+
+def source_category_totals(source_facts: DataFrame) -> DataFrame:
+    """Per year and decoded source category: total CO2e, rows and reporting facilities."""
+    return source_facts.groupBy("year", "source_category").agg(
+        F.sum("quantity_co2e_tonnes").alias("total_co2e_tonnes"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("facility_id").alias("reporting_facility_count"),
+    )
+
+
+def registry_coverage_by_province(gap: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per province (null a group): facilities, those with a matched registry record,
+    the covered share, and top emitters without a record."""
+    has = flags.select("facility_id", F.lit(True).alias("_has"))
+    rows = gap.join(has, "facility_id", "left")
+    covered = F.col("_has").isNotNull()
+    return rows.groupBy("province").agg(
+        F.count(F.lit(1)).alias("facility_count"),
+        F.count_if(covered).alias("matched_facilities"),
+        safe_ratio(F.count_if(covered), F.count(F.lit(1))).alias("coverage"),
+        F.count_if(~covered & (F.col("emitter_tier") == TIER_TOP)).alias("unmatched_top_emitters"),
+    )

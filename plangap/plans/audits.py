@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.operators import identity, quality, reconcile, trend
+from plangap.operators import cleaning, identity, quality, reconcile, trend
 from plangap.plans.stages import Stages
 
 # Not-null columns of the stored tables.
@@ -143,3 +143,10 @@ def headline_keyed_by_name(spark: SparkSession, input_dir: str) -> DataFrame:
     by_id = _headline_row(Stages(spark, input_dir), "ghgrp_id")
     by_name = _headline_row(Stages(spark, input_dir, key_by_name=True), "name_key")
     return by_id.unionByName(by_name)
+
+
+def facility_name_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each facility's reported names with the years they were used."""
+    s = Stages(spark, input_dir)
+    rows = cleaning.parse_gas_identity(s.gas).select("ghgrp_id", "facility_name", "year")
+    return quality.facility_name_history(identity.attach_facility_id(rows, s.dim).drop("ghgrp_id"))

@@ -530,7 +530,28 @@ ORPHAN_FACT_ROWS_SQL = _q(
        WHERE facility_id IS NULL OR facility_id NOT IN (SELECT facility_id FROM dim)"""
 )
 
+SOURCE_CATEGORY_TOTALS_SQL = _q(
+    """SELECT year, source_category, CAST(sum(quantity_co2e_tonnes) AS DECIMAL(28,2)) AS total_co2e_tonnes,
+       count(*) AS row_count, count(DISTINCT facility_id) AS reporting_facility_count
+    FROM sf GROUP BY year, source_category"""
+)
+
+REGISTRY_COVERAGE_BY_PROVINCE_SQL = _q(
+    """SELECT province, count(*) AS facility_count, count(*) FILTER (WHERE has_record) AS matched_facilities,
+       CAST(count(*) FILTER (WHERE has_record) AS DOUBLE) / count(*) AS coverage,
+       count(*) FILTER (WHERE NOT has_record AND emitter_tier = 'Top emitter (100kt+)') AS unmatched_top_emitters
+    FROM gap GROUP BY province"""
+)
+
+FACILITY_NAME_HISTORY_SQL = _q(
+    """SELECT d.facility_id, g.facility_name, min(g.year) AS first_year, max(g.year) AS last_year, count(*) AS report_rows
+    FROM gp g JOIN dim d ON g.ghgrp_id IS NOT DISTINCT FROM d.ghgrp_id GROUP BY d.facility_id, g.facility_name"""
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "source_category_totals": SOURCE_CATEGORY_TOTALS_SQL,
+    "registry_coverage_by_province": REGISTRY_COVERAGE_BY_PROVINCE_SQL,
+    "facility_name_history": FACILITY_NAME_HISTORY_SQL,
     "parse_gas_identity": PARSE_GAS_IDENTITY_SQL,
     "unpivot_gas_measures": UNPIVOT_GAS_MEASURES_SQL,
     "gas_fact_rows": GAS_FACT_ROWS_SQL,

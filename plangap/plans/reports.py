@@ -146,3 +146,14 @@ def report_run_date(spark: SparkSession, input_dir: str, now: _dt.datetime | Non
     stamped = Stages(spark, input_dir, now=now).enriched
     one = stamped.agg(F.max("load_timestamp").alias("load_timestamp"))
     return one.select("load_timestamp", run_date("load_timestamp").alias("run_date"))
+
+
+def source_category_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Emissions by source category and year, from the source fact."""
+    return reporting.source_category_totals(Stages(spark, input_dir).source_facts)
+
+
+def registry_coverage_by_province(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many facilities per province have a matched registry record."""
+    s = Stages(spark, input_dir)
+    return reporting.registry_coverage_by_province(s.gap, s.flags)

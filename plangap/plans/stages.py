@@ -40,7 +40,7 @@ class Stages:
     # Landed inputs -----------------------------------------------------
     @cached_property
     def gas(self) -> DataFrame:
-        gas = read_input(self.spark, self.input_dir, "gas_reports")
+        gas = read_input(self.spark, self.input_dir, "gas_reports", spread=True)
         if self.key_by_name:
             # Identity keyed by normalised name instead of the stable ID.
             gas = gas.withColumn("ghgrp_id", normalize_name("facility_name"))
@@ -48,11 +48,11 @@ class Stages:
 
     @cached_property
     def source(self) -> DataFrame:
-        return read_input(self.spark, self.input_dir, "source_reports")
+        return read_input(self.spark, self.input_dir, "source_reports", spread=True)
 
     @cached_property
     def pages(self) -> DataFrame:
-        return read_input(self.spark, self.input_dir, "registry_pages")
+        return read_input(self.spark, self.input_dir, "registry_pages", spread=True)
 
     @cached_property
     def selections(self) -> DataFrame:

@@ -10,10 +10,30 @@ from pyspark.sql import types as T
 from plangap import schemas
 
 
-def read_input(spark: SparkSession, input_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read the landed table ``name`` (``<input_dir>/<name>.parquet``), optionally projected."""
+def read_input(
+    spark: SparkSession, input_dir: str, name: str, columns: Sequence[str] | None = None, spread: bool = False
+) -> DataFrame:
+    """Read the landed table ``name`` (``<input_dir>/<name>.parquet``), optionally projected.
+
+    With ``spread`` a table that arrives in fewer splits than the cluster has
+    cores is spread round-robin, so per-row parsing runs in parallel.
+    """
     df = spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
+
+    Large inputs already arrive in many splits and are returned unchanged, so
+    this never adds a shuffle where the scan is parallel.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
 
 
 def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
