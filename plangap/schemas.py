@@ -38,6 +38,14 @@ REGISTRY_PAGE = T.StructType(
     ]
 )
 
+# One search response as the registry API returns it (landed as a JSON file).
+REGISTRY_RESPONSE = T.StructType(
+    [
+        T.StructField("recordsTotal", T.LongType()),
+        T.StructField("data", T.ArrayType(REGISTRY_RECORD)),
+    ]
+)
+
 DIM_FACILITY = T.StructType(
     [
         T.StructField("facility_id", T.IntegerType()),

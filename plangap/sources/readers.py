@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plangap import schemas
@@ -71,11 +72,22 @@ def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_
 
 
 def read_registry_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read landed registry search pages with a fixed schema (Parquet, or JSON pages)."""
-    reader = spark.read.schema(schemas.REGISTRY_PAGE)
+    """Read landed registry search pages with a fixed schema.
+
+    Parquet pages carry the page columns; JSON pages are raw search responses
+    (``recordsTotal`` and ``data``), one per file, which get the same columns
+    (page identity and fetch time are unknown there and left null).
+    """
     if fmt == "json":
-        return reader.option("multiLine", True).json(path)
-    return reader.parquet(path)
+        raw = spark.read.schema(schemas.REGISTRY_RESPONSE).option("multiLine", True).json(path)
+        return raw.select(
+            F.lit(None).cast("bigint").alias("page_id"),
+            F.lit(None).cast("timestamp").alias("fetched_at"),
+            F.lit(None).cast("bigint").alias("start_offset"),
+            F.col("recordsTotal").alias("records_total"),
+            "data",
+        )
+    return spark.read.schema(schemas.REGISTRY_PAGE).parquet(path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

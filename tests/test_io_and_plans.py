@@ -135,3 +135,57 @@ def test_dimension_keys_are_dense(spark, sf_small):
     n = dim.count()
     stats = dim.agg(F.min("facility_id"), F.max("facility_id"), F.countDistinct("facility_id")).first()
     assert tuple(stats) == (1, n, n)
+
+
+def test_approx_counts_stay_close(spark, sf_mid):
+    exact = {(r.year, r.gas_type): r.reporting_facility_count for r in reports.emissions_trend_by_gas(spark, sf_mid).collect()}
+    approx = {(r.year, r.gas_type): r.reporting_facility_count for r in reports.approx_reporting_facilities(spark, sf_mid).collect()}
+    assert exact.keys() == approx.keys()
+    for k, n in exact.items():
+        if n < 100:
+            assert approx[k] == n
+        assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_raw_csv_export_with_bom_and_bilingual_headers(spark):
+    from plangap.config import GAS_EXPORT_HEADERS
+    from plangap.operators.cleaning import select_mapped
+    from plangap.sources.readers import read_raw_csv
+
+    # A made-up two-row export in the publisher's layout, with a byte-order mark.
+    headers = list(GAS_EXPORT_HEADERS) + ["Total Emissions (tonnes CO2e)"]
+    body = ['G1,2021,"Acme, Inc.",Alberta,12,211110,Oil,100.5,,,,,,,,,,100.5', 'G2,2022.0,Mill,Quebec,0,322,Paper,NA,1,28,,,,,,,,28']
+    folder = new_work_dir(spark, "raw-csv")
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/export.csv", "w", encoding="utf-8-sig") as f:
+        f.write(",".join(f'"{h}"' for h in headers) + "\n" + "\n".join(body) + "\n")
+    raw = read_raw_csv(spark, folder)
+    mapped = select_mapped(raw, GAS_EXPORT_HEADERS)
+    rows = {r.ghgrp_id: r for r in mapped.collect()}
+    assert list(mapped.columns) == list(GAS_EXPORT_HEADERS.values())
+    assert rows["G1"].facility_name == "Acme, Inc." and rows["G2"].reference_year == "2022.0"
+
+
+def test_json_pages_read_as_pages(spark):
+    import json
+    import os
+
+    folder = new_work_dir(spark, "json-pages")
+    os.makedirs(folder)
+    # A made-up search response with one complete and one sparse record.
+    page = {"recordsTotal": 2, "data": [
+        {"npriID": "7", "ghgrpID": None, "year": "2020", "company": "C", "facility": "F", "city": "X",
+         "province": {"en": "Ontario"}, "naics": {"id": "1", "en": "N"}, "reportType": {"en": "R"},
+         "hasP2Plan": True, "hasP2Activity": None},
+        {"npriID": "8", "year": "2021", "facility": None, "province": None, "naics": None, "reportType": None},
+    ]}
+    with open(f"{folder}/page-1.json", "w") as f:
+        json.dump(page, f, indent=2)
+    from plangap.sources.readers import read_registry_pages
+
+    flat = registry.flatten_registry(read_registry_pages(spark, folder, fmt="json"))
+    rows = {r.npri_id: r for r in flat.collect()}
+    assert rows["7"].province == "Ontario" and rows["7"].has_p2_plan is True and rows["7"].has_p2_activity is None
+    assert rows["8"].province is None and rows["8"].naics_code is None
