@@ -11,13 +11,21 @@ import duckdb
 TABLES = ["gas_reports", "source_reports", "registry_pages", "dashboard_selections", "report_requests"]
 
 
-def duck_rows(input_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{input_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+def duck_rows(input_dir: str, sql: str, attempts: int = 2) -> tuple[list[str], list[tuple]]:
+    for attempt in range(attempts):
+        con = duckdb.connect()
+        try:
+            for t in TABLES:
+                con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{input_dir}/{t}.parquet')")
+            cur = con.execute(sql)
+            return [d[0] for d in cur.description], cur.fetchall()
+        except duckdb.InternalException:
+            # An internal DuckDB error is retried once on a fresh connection.
+            if attempt + 1 == attempts:
+                raise
+        finally:
+            con.close()
+    raise AssertionError("unreachable")
 
 
 def _norm(v):
