@@ -56,12 +56,12 @@ def attach_facility_id(df: DataFrame, dim: DataFrame, how: str = "left", null_sa
     return df.join(lookup, cond, how).drop("_dim_ghgrp_id")
 
 
-def gas_fact_rows_wide(gas: DataFrame, dim: DataFrame) -> DataFrame:
-    """Gas facts before the stored types are applied (quantities rounded, not yet cast)."""
-    long = drop_empty_measures(unpivot_gases(gas))
-    facts = attach_facility_id(long, dim).where(F.col("year").isNotNull())
-    return facts.select(
-        "facility_id",
+def gas_measure_rows(gas: DataFrame) -> DataFrame:
+    """Reported gas rows keyed by ``ghgrp_id``: empty measures and null years
+    dropped, quantities rounded to the stored 2 places."""
+    long = drop_empty_measures(unpivot_gases(gas)).where(F.col("year").isNotNull())
+    return long.select(
+        "ghgrp_id",
         "year",
         "gas_type",
         round_half_up("quantity_tonnes", 2).alias("quantity_tonnes"),
@@ -69,6 +69,12 @@ def gas_fact_rows_wide(gas: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def gas_fact_rows_wide(gas: DataFrame, dim: DataFrame) -> DataFrame:
+    """Gas facts before the stored types are applied (quantities rounded, not yet cast)."""
+    facts = attach_facility_id(gas_measure_rows(gas), dim)
+    return facts.select("facility_id", "year", "gas_type", "quantity_tonnes", "quantity_co2e_tonnes")
+
+
 def gas_fact_rows(gas: DataFrame, dim: DataFrame) -> DataFrame:
     """The long emissions-by-gas fact: one row per facility, year and reported gas."""
     return conform(gas_fact_rows_wide(gas, dim), schemas.FACT_GAS)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,14 +84,20 @@ def ordered_position(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(c).asc_nulls_last() for c in partition_by] + sort_columns(order)
     staged = new_work_dir(spark, "positions")
-    (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .write.mode("errorifexists")
-        .parquet(staged)
-    )
+    # The range partitioner samples its input in a job of its own; persisting
+    # the input lets the sample and the write share one computation.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            source.repartitionByRange(n, *sort_cols)
+            .sortWithinPartitions(*sort_cols)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .write.mode("errorifexists")
+            .parquet(staged)
+        )
+    finally:
+        source.unpersist()
     ranged = spark.read.parquet(staged)
     counts = ranged.groupBy("_pid", *partition_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")

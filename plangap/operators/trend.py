@@ -18,10 +18,10 @@ from plangap.functions import pct_change
 from plangap.operators.cleaning import conform
 
 
-def yearly_totals(facts: DataFrame) -> DataFrame:
-    """Sum of stored (2-place) CO2e per facility and year; every row counts."""
-    return facts.groupBy("facility_id", "year").agg(
-        F.sum("quantity_co2e_tonnes").alias("total_co2e_tonnes")
+def yearly_totals(facts: DataFrame, key: str = "facility_id") -> DataFrame:
+    """Sum of stored (2-place) CO2e per facility (``key``) and year; every row counts."""
+    return facts.groupBy(key, "year").agg(
+        F.sum(F.col("quantity_co2e_tonnes").cast("decimal(18,2)")).alias("total_co2e_tonnes")
     )
 
 

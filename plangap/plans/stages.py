@@ -40,7 +40,7 @@ class Stages:
     # Landed inputs -----------------------------------------------------
     @cached_property
     def gas(self) -> DataFrame:
-        gas = read_input(self.spark, self.input_dir, "gas_reports", spread=True)
+        gas = read_input(self.spark, self.input_dir, "gas_reports")
         if self.key_by_name:
             # Identity keyed by normalised name instead of the stable ID.
             gas = gas.withColumn("ghgrp_id", normalize_name("facility_name"))
@@ -48,11 +48,11 @@ class Stages:
 
     @cached_property
     def source(self) -> DataFrame:
-        return read_input(self.spark, self.input_dir, "source_reports", spread=True)
+        return read_input(self.spark, self.input_dir, "source_reports")
 
     @cached_property
     def pages(self) -> DataFrame:
-        return read_input(self.spark, self.input_dir, "registry_pages", spread=True)
+        return read_input(self.spark, self.input_dir, "registry_pages")
 
     @cached_property
     def selections(self) -> DataFrame:
@@ -103,7 +103,11 @@ class Stages:
     # Trends and reconciliation -----------------------------------------
     @cached_property
     def yearly(self) -> DataFrame:
-        return trend.yearly_totals(self.gas_facts)
+        # Summed per ghgrp_id first, so the facility key is attached to one row
+        # per facility and year rather than to every gas row.
+        by_key = trend.yearly_totals(identity.gas_measure_rows(self.gas), key="ghgrp_id")
+        keyed = identity.attach_facility_id(by_key, self.dim)
+        return keyed.select("facility_id", "year", "total_co2e_tonnes")
 
     @cached_property
     def trend(self) -> DataFrame:
