@@ -1,9 +1,9 @@
 """Top-1 per key and dense positions, without funnelling data through one task.
 
-``latest_per_key`` keeps the whole first row per key under a total order.  It
-is an aggregation (``min`` of a struct whose leading fields encode the order),
-so every map task reduces its rows to one per key before the shuffle and a hot
-key costs no more than any other.
+``latest_per_key`` keeps the whole first row per key under a total order.
+Spark plans ``row_number() == 1`` as a group limit on both sides of the
+shuffle, so every map task reduces its rows to one per key before the
+exchange and a hot key costs no more than any other.
 
 ``ordered_position`` numbers rows 1..N (per group, optionally) in a total
 order.  A global ``row_number`` would sort everything in one task; instead the
@@ -23,7 +23,6 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plangap.session import new_work_dir
 
@@ -31,35 +30,19 @@ from plangap.session import new_work_dir
 OrderSpec = Sequence[tuple[str, bool]]
 
 
-def _order_fields(df: DataFrame, order: OrderSpec) -> list[Column]:
-    fields: list[Column] = []
-    types = {f.name: f.dataType for f in df.schema.fields}
-    for i, (name, descending) in enumerate(order):
-        c = F.col(name)
-        fields.append(c.isNull().alias(f"_n{i}"))
-        if descending:
-            dtype = types[name]
-            if isinstance(dtype, T.BooleanType):
-                c = ~c
-            elif isinstance(dtype, T.IntegralType):
-                c = -c.cast("decimal(20,0)")
-            elif isinstance(dtype, T.NumericType):
-                c = -c
-            else:
-                raise TypeError(f"descending order on {name} ({dtype.simpleString()}) is not supported")
-        fields.append(c.alias(f"_v{i}"))
-    return fields
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: OrderSpec, columns: Sequence[str]) -> DataFrame:
     """One row per ``keys`` value (nulls form a group): the first row under ``order``.
 
     ``columns`` are returned from that row whole.  Ties left by ``order`` go
-    to the smallest ``columns`` tuple, so the result is deterministic.
+    to the smallest ``columns`` tuple, so the result is deterministic.  The
+    ``row_number() == 1`` filter is planned as a group limit applied on both
+    sides of the shuffle, so each map task already keeps one row per key.
     """
-    payload = F.struct(*[F.col(c) for c in columns]).alias("_p")
-    best = df.groupBy(*keys).agg(F.min(F.struct(*_order_fields(df, order), payload)).alias("_best"))
-    return best.select(*[F.col(k) for k in keys], *[F.col("_best._p")[c].alias(c) for c in columns])
+    tie_break = [(c, False) for c in columns if c not in {name for name, _ in order}]
+    w = Window.partitionBy(*keys).orderBy(*sort_columns(list(order) + tie_break))
+    needed = list(dict.fromkeys([*keys, *[name for name, _ in order], *columns]))
+    ranked = df.select(*needed).withColumn("_rn", F.row_number().over(w))
+    return ranked.where(F.col("_rn") == 1).select(*keys, *columns)
 
 
 def sort_columns(order: OrderSpec) -> list[Column]:
