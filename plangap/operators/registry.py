@@ -134,12 +134,17 @@ def match_audit(matched: DataFrame) -> DataFrame:
     )
 
 
+def matched_only(p2: DataFrame) -> DataFrame:
+    """P2 records linked to a facility."""
+    return p2.where(F.col("facility_id").isNotNull())
+
+
 def latest_p2_flags(clean: DataFrame) -> DataFrame:
     """Each matched facility's flags from its newest record (not "ever had a plan").
 
     Ties: lowest registry ID, then a true plan flag, then a true activity flag.
     """
-    matched = clean.where(F.col("facility_id").isNotNull())
+    matched = matched_only(clean)
     order = [("year", True), ("npri_id", False), ("has_p2_plan", True), ("has_p2_activity", True)]
     return latest_per_key(matched, ["facility_id"], order, ["year", "has_p2_plan", "has_p2_activity"])
 

@@ -129,6 +129,23 @@ def requested_provinces(requests: DataFrame) -> DataFrame:
     return explicit.where(F.col("_value").isNotNull()).unionByName(defaults).distinct()
 
 
+# Report order: province ascending, CO2e descending, then name and facility_id.
+REPORT_ORDER = [("province", False), ("latest_year_co2e_tonnes", True), ("facility_name", False), ("facility_id", False)]
+
+
+def order_report(rows: DataFrame, partition_by: list[str] | None = None, name: str = "line_no") -> DataFrame:
+    """Number report rows in report order (per request when ``partition_by`` is given)."""
+    return ordered_position(rows, REPORT_ORDER, partition_by=partition_by or [], name=name)
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def top_emitters_report(gap: DataFrame, requests: DataFrame) -> DataFrame:
     """Report rows per request: top-tier facilities in the requested provinces, numbered
     by province, CO2e descending, name and facility_id.
@@ -139,12 +156,7 @@ def top_emitters_report(gap: DataFrame, requests: DataFrame) -> DataFrame:
     """
     top = gap.where((F.col("emitter_tier") == TIER_TOP) & F.col("province").isNotNull())
     rows = keyed_membership(top, requested_provinces(requests), {"province": "province", "default": None})
-    numbered = ordered_position(
-        rows,
-        [("province", False), ("latest_year_co2e_tonnes", True), ("facility_name", False), ("facility_id", False)],
-        partition_by=["request_id"],
-        name="line_no",
-    )
+    numbered = order_report(rows, partition_by=["request_id"])
     return numbered.select(
         "request_id",
         "province",

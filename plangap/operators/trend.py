@@ -9,7 +9,7 @@ yearly totals, which hold at most one row per facility and year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plangap import schemas
@@ -61,13 +61,18 @@ def baseline_asof(yearly: DataFrame, years: int = TREND_YEARS) -> DataFrame:
     return w.select("facility_id", "latest_year", F.col("base_year").cast("smallint").alias("base_year"), "base_total")
 
 
+def flag_low_base(base: Column | str, peak: Column | str, ratio: float = LOW_BASE_RATIO) -> Column:
+    """``'low_base'`` when base and peak are non-zero and base is strictly under
+    ``ratio`` of the peak, else null.  The trend itself is still reported."""
+    b = F.col(base) if isinstance(base, str) else base
+    p = F.col(peak) if isinstance(peak, str) else peak
+    return F.when((b != 0) & (p != 0) & (b < p * F.lit(ratio).cast("decimal(10,4)")), F.lit("low_base"))
+
+
 def trend_wide(yearly: DataFrame, years: int = TREND_YEARS, ratio: float = LOW_BASE_RATIO) -> DataFrame:
     """Trend columns before the stored types are applied."""
     w = _with_windows(yearly, years)
-    base, peak = F.col("base_total"), F.col("peak_total")
-    flag = F.when(
-        (base != 0) & (peak != 0) & (base < peak * F.lit(ratio).cast("decimal(10,4)")), F.lit("low_base")
-    )
+    flag = flag_low_base("base_total", "peak_total", ratio)
     return w.select(
         "facility_id",
         "latest_year",

@@ -93,3 +93,30 @@ def read_registry_pages(spark: SparkSession, path: str, fmt: str = "parquet") ->
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read flat P2 documents (JSON Lines) with their fixed typed schema."""
     return spark.read.schema(schemas.P2_RECORD).json(path)
+
+
+# The job that writes each clean table, named when a reader finds it missing.
+CLEAN_TABLE_WRITERS = {
+    "dim_facility": "the emissions cleaning job",
+    "fact_emissions_by_gas": "the emissions cleaning job",
+    "fact_emissions_by_source": "the emissions cleaning job",
+    "p2_records": "the registry cleaning job",
+}
+
+
+def read_clean(spark: SparkSession, clean_dir: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a clean table written by an earlier step (Parquet folder ``<clean_dir>/<table>``).
+
+    A missing table raises ``FileNotFoundError`` naming the step that writes it.
+    """
+    path = f"{clean_dir.rstrip('/')}/{table}"
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        df = reader.parquet(path)
+        df.schema  # resolves the path now, so a missing table fails here
+        return df
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            step = CLEAN_TABLE_WRITERS.get(table, "the step that writes it")
+            raise FileNotFoundError(f"clean table {table!r} not found at {path}; run {step} first") from exc
+        raise
