@@ -24,6 +24,22 @@ REQUIRED_CONF = {
 }
 
 
+# Suggested settings for large clusters (pass as ``conf`` or set in the cluster's
+# defaults).  Adaptive execution sizes shuffle partitions from the advisory size
+# and splits skewed ones; the broadcast threshold bounds what the planner may
+# broadcast from size statistics; RocksDB keeps streaming dedup state off-heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "plangap", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on."""
     builder = SparkSession.builder.appName(app_name)

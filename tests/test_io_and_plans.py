@@ -189,3 +189,27 @@ def test_json_pages_read_as_pages(spark):
     rows = {r.npri_id: r for r in flat.collect()}
     assert rows["7"].province == "Ontario" and rows["7"].has_p2_plan is True and rows["7"].has_p2_activity is None
     assert rows["8"].province is None and rows["8"].naics_code is None
+
+
+def _folder_text(path: str) -> list[str]:
+    import glob
+
+    lines = []
+    for f in sorted(glob.glob(f"{path}/part-*")):
+        with open(f, encoding="utf-8") as fh:
+            lines += fh.read().splitlines()[1:]  # each part file repeats the header
+    return lines
+
+
+def test_report_export_is_identical_on_rerun(spark, sf_small):
+    from plangap.operators import reporting
+    from plangap.plans.reports import export_report
+
+    s = Stages(spark, sf_small)
+    one = s.requests.where("request_id = 1")
+    grouped = reporting.grouped_report(reporting.top_emitters_report(s.gap, one))
+    first, second = new_work_dir(spark, "export-a"), new_work_dir(spark, "export-b")
+    back = export_report(grouped, first)
+    export_report(grouped, second)
+    assert _folder_text(first) == _folder_text(second)
+    assert back.count() == grouped.count()
