@@ -548,7 +548,60 @@ FACILITY_NAME_HISTORY_SQL = _q(
     FROM gp g JOIN dim d ON g.ghgrp_id IS NOT DISTINCT FROM d.ghgrp_id GROUP BY d.facility_id, g.facility_name"""
 )
 
+REQUIRED_GAS_COLUMNS_SQL = _q(
+    """SELECT m.column_name AS "column", EXISTS (
+         SELECT 1 FROM information_schema.columns c WHERE c.table_name = 'gas_reports' AND c.column_name = m.column_name
+       ) AS present
+    FROM (VALUES ('ghgrp_id', 1), ('reference_year', 2), ('facility_name', 3), ('province', 4), ('npri_id', 5),
+                 ('naics_code', 6), ('naics_description', 7), ('co2_tonnes', 8), ('ch4_tonnes', 9), ('ch4_co2e', 10),
+                 ('n2o_tonnes', 11), ('n2o_co2e', 12), ('hfc_total_co2e', 13), ('pfc_total_co2e', 14),
+                 ('sf6_tonnes', 15), ('sf6_co2e', 16)) AS m(column_name, pos)"""
+)
+
+RAW_P2_FILE_ROUNDTRIP_SQL = _q(
+    """SELECT NULLIF(npri_id, '') AS npri_id, NULLIF(ghgrp_id, '') AS ghgrp_id, NULLIF(year, '') AS year,
+       NULLIF(company, '') AS company, NULLIF(facility_name, '') AS facility_name, NULLIF(city, '') AS city,
+       NULLIF(province, '') AS province, NULLIF(naics_code, '') AS naics_code,
+       NULLIF(naics_description, '') AS naics_description, NULLIF(report_type, '') AS report_type,
+       CAST(has_p2_plan AS VARCHAR) AS has_p2_plan, CAST(has_p2_activity AS VARCHAR) AS has_p2_activity
+    FROM flat"""
+)
+
+EXPORT_TOP_EMITTERS_REPORT_SQL = _q(
+    """SELECT province, row_type, CAST(line_no AS VARCHAR) AS line_no, facility_name, naics_description,
+       co2e_text, plan_text, activity_text
+    FROM (
+      SELECT DISTINCT request_id, province, 'header' AS row_type, 0 AS line_no, NULL::VARCHAR AS facility_name,
+         NULL::VARCHAR AS naics_description, NULL::VARCHAR AS co2e_text, NULL::VARCHAR AS plan_text,
+         NULL::VARCHAR AS activity_text
+      FROM report
+      UNION ALL
+      SELECT request_id, province, 'detail', line_no, facility_name, naics_description,
+         format('{:,}', CAST(round(latest_year_co2e_tonnes, 0) AS BIGINT)),
+         CASE WHEN has_p2_plan = 1 THEN 'Yes' ELSE 'No' END, CASE WHEN has_p2_activity = 1 THEN 'Yes' ELSE 'No' END
+      FROM report)
+    WHERE request_id = (SELECT min(request_id) FROM report_requests)"""
+)
+
+CLEAN_EMISSIONS_FILES_SQL = _q(
+    """SELECT 'dim_facility' AS table_name, count(*) AS row_count FROM dim
+    UNION ALL SELECT 'fact_emissions_by_gas', count(*) FROM gf
+    UNION ALL SELECT 'fact_emissions_by_source', count(*) FROM sf"""
+)
+
+PUBLISH_REPORTING_VIEWS_SQL = _q(
+    """SELECT 'vw_p2_gap_analysis' AS view_name, count(*) AS row_count FROM gap
+    UNION ALL SELECT 'vw_sector_summary', count(*) FROM sect
+    UNION ALL SELECT 'vw_province_summary', count(*) FROM prov
+    UNION ALL SELECT 'vw_emissions_trend_by_gas', count(*) FROM tbg"""
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "required_gas_columns": REQUIRED_GAS_COLUMNS_SQL,
+    "raw_p2_file_roundtrip": RAW_P2_FILE_ROUNDTRIP_SQL,
+    "export_top_emitters_report": EXPORT_TOP_EMITTERS_REPORT_SQL,
+    "clean_emissions_files": CLEAN_EMISSIONS_FILES_SQL,
+    "publish_reporting_views": PUBLISH_REPORTING_VIEWS_SQL,
     "source_category_totals": SOURCE_CATEGORY_TOTALS_SQL,
     "registry_coverage_by_province": REGISTRY_COVERAGE_BY_PROVINCE_SQL,
     "facility_name_history": FACILITY_NAME_HISTORY_SQL,
