@@ -596,7 +596,41 @@ PUBLISH_REPORTING_VIEWS_SQL = _q(
     UNION ALL SELECT 'vw_emissions_trend_by_gas', count(*) FROM tbg"""
 )
 
+CONSTRAINT_VIOLATIONS_SQL = _q(
+    """SELECT table_name, column_name, rule, CAST(violations AS BIGINT) AS violations FROM (
+      SELECT 'dim_facility', 'facility_id', 'not_null', count(*) FILTER (WHERE facility_id IS NULL) FROM dim
+      UNION ALL SELECT 'dim_facility', 'facility_name', 'not_null', count(*) FILTER (WHERE facility_name IS NULL) FROM dim
+      UNION ALL SELECT 'dim_facility', 'ghgrp_id', 'max_length', count(*) FILTER (WHERE length(ghgrp_id) > 50) FROM dim
+      UNION ALL SELECT 'dim_facility', 'facility_name', 'max_length', count(*) FILTER (WHERE length(facility_name) > 300) FROM dim
+      UNION ALL SELECT 'dim_facility', 'province', 'max_length', count(*) FILTER (WHERE length(province) > 50) FROM dim
+      UNION ALL SELECT 'dim_facility', 'naics_code', 'max_length', count(*) FILTER (WHERE length(naics_code) > 20) FROM dim
+      UNION ALL SELECT 'dim_facility', 'naics_description', 'max_length', count(*) FILTER (WHERE length(naics_description) > 300) FROM dim
+      UNION ALL SELECT 'dim_facility', 'facility_id', 'unique', count(facility_id) - count(DISTINCT facility_id) FROM dim
+      UNION ALL SELECT 'fact_emissions_by_gas', 'facility_id', 'not_null', count(*) FILTER (WHERE facility_id IS NULL) FROM gf
+      UNION ALL SELECT 'fact_emissions_by_gas', 'year', 'not_null', count(*) FILTER (WHERE year IS NULL) FROM gf
+      UNION ALL SELECT 'fact_emissions_by_gas', 'gas_type', 'not_null', count(*) FILTER (WHERE gas_type IS NULL) FROM gf
+      UNION ALL SELECT 'fact_emissions_by_gas', 'gas_type', 'max_length', count(*) FILTER (WHERE length(gas_type) > 20) FROM gf
+      UNION ALL SELECT 'fact_emissions_by_gas', 'quantity_tonnes', 'range', count(*) FILTER (WHERE abs(quantity_tonnes) >= 10000000000000000) FROM gf
+      UNION ALL SELECT 'fact_emissions_by_gas', 'quantity_co2e_tonnes', 'range', count(*) FILTER (WHERE abs(quantity_co2e_tonnes) >= 10000000000000000) FROM gf
+      UNION ALL SELECT 'fact_emissions_by_source', 'facility_id', 'not_null', count(*) FILTER (WHERE facility_id IS NULL) FROM sf
+      UNION ALL SELECT 'fact_emissions_by_source', 'year', 'not_null', count(*) FILTER (WHERE year IS NULL) FROM sf
+      UNION ALL SELECT 'fact_emissions_by_source', 'source_category', 'not_null', count(*) FILTER (WHERE source_category IS NULL) FROM sf
+      UNION ALL SELECT 'fact_emissions_by_source', 'source_category', 'max_length', count(*) FILTER (WHERE length(source_category) > 100) FROM sf
+      UNION ALL SELECT 'fact_emissions_by_source', 'quantity_co2e_tonnes', 'range', count(*) FILTER (WHERE abs(quantity_co2e_tonnes) >= 10000000000000000) FROM sf
+      UNION ALL SELECT 'fact_facility_enriched', 'facility_id', 'not_null', count(*) FILTER (WHERE facility_id IS NULL) FROM en
+      UNION ALL SELECT 'fact_facility_enriched', 'facility_name', 'not_null', count(*) FILTER (WHERE facility_name IS NULL) FROM en
+      UNION ALL SELECT 'fact_facility_enriched', 'facility_name', 'max_length', count(*) FILTER (WHERE length(facility_name) > 300) FROM en
+      UNION ALL SELECT 'fact_facility_enriched', 'province', 'max_length', count(*) FILTER (WHERE length(province) > 50) FROM en
+      UNION ALL SELECT 'fact_facility_enriched', 'naics_description', 'max_length', count(*) FILTER (WHERE length(naics_description) > 300) FROM en
+      UNION ALL SELECT 'fact_facility_enriched', 'trend_baseline_flag', 'max_length', count(*) FILTER (WHERE length(trend_baseline_flag) > 20) FROM en
+      UNION ALL SELECT 'fact_facility_enriched', 'latest_year_co2e_tonnes', 'range', count(*) FILTER (WHERE abs(latest_year_co2e_tonnes) >= 10000000000000000) FROM en
+      UNION ALL SELECT 'fact_facility_enriched', 'three_year_emissions_trend_pct', 'range', count(*) FILTER (WHERE abs(three_year_emissions_trend_pct) >= 100000000) FROM en
+      UNION ALL SELECT 'fact_facility_enriched', 'facility_id', 'unique', count(facility_id) - count(DISTINCT facility_id) FROM en
+    ) AS v(table_name, column_name, rule, violations) WHERE violations > 0"""
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
     "required_gas_columns": REQUIRED_GAS_COLUMNS_SQL,
     "raw_p2_file_roundtrip": RAW_P2_FILE_ROUNDTRIP_SQL,
     "export_top_emitters_report": EXPORT_TOP_EMITTERS_REPORT_SQL,
