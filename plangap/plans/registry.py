@@ -59,7 +59,7 @@ def clean_registry(stages: Stages, raw_path: str, clean_path: str) -> DataFrame:
 def clean_registry_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whole registry job into fresh files under the shared folder."""
     root = new_work_dir(spark, "clean-registry")
-    return clean_registry(Stages(spark, input_dir), f"{root}/npri_pollution_prevention", f"{root}/p2_clean")
+    return clean_registry(Stages(spark, input_dir), f"{root}/raw_p2_records", f"{root}/p2_clean")
 
 
 def registry_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:
