@@ -145,7 +145,7 @@ DIM_FACILITY = "dim_facility"
 FACT_GAS = "fact_emissions_by_gas"
 FACT_SOURCE = "fact_emissions_by_source"
 FACT_ENRICHED = "fact_facility_enriched"
-P2_DOCUMENTS = "facility_p2_activities"
+P2_DOCUMENTS = "p2_documents"
 
 # Reporting views published for SQL users.
 VIEW_GAP = "vw_p2_gap_analysis"

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.config import P2_MAPPED_COLUMNS, RAW_P2_COLUMNS
+from plangap.config import P2_DOCUMENTS, P2_MAPPED_COLUMNS, RAW_P2_COLUMNS
 from plangap.operators import cleaning, registry
 from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
@@ -90,8 +90,8 @@ def registry_match_ties(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def replace_documents(store: TableStore, records: DataFrame) -> DataFrame:
     """Replace the P2 document set with ``records`` (explicit nulls) and read it back."""
-    store.replace("facility_p2_activities", records, fmt="json")
-    return store.read("facility_p2_activities")
+    store.replace(P2_DOCUMENTS, records, fmt="json")
+    return store.read(P2_DOCUMENTS)
 
 
 def registry_documents(spark: SparkSession, input_dir: str) -> DataFrame:
