@@ -248,6 +248,24 @@ def _q(body: str) -> str:
     return PRELUDE + body
 
 
+# The same prelude with facility identity keyed by the name key instead of the stable ID.
+PRELUDE_KEYED_BY_NAME = PRELUDE.replace(
+    "FROM gas_reports\n),\nlatest AS",
+    f"FROM (SELECT * REPLACE ({_name_key('facility_name')} AS ghgrp_id) FROM gas_reports)\n),\nlatest AS",
+    1,
+)
+
+_HEADLINE_ROW = """SELECT '{key}' AS identity_key, (SELECT count(*) FROM dim) AS facilities,
+       count(*) FILTER (WHERE latest_year_co2e_tonnes >= 100000) AS top_emitters,
+       count(*) FILTER (WHERE latest_year_co2e_tonnes >= 100000 AND has_p2_plan = 0) AS without_plan,
+       round_even(100.0 * count(*) FILTER (WHERE latest_year_co2e_tonnes >= 100000 AND has_p2_plan = 0)
+                  / NULLIF(count(*) FILTER (WHERE latest_year_co2e_tonnes >= 100000), 0), 1) AS pct_without_plan,
+       count(*) FILTER (WHERE latest_year_co2e_tonnes >= 100000 AND NOT has_record) AS unmatched_top_emitters,
+       round_even(100.0 * count(*) FILTER (WHERE latest_year_co2e_tonnes >= 100000 AND NOT has_record)
+                  / NULLIF(count(*) FILTER (WHERE latest_year_co2e_tonnes >= 100000), 0), 1) AS unmatched_pct
+    FROM en"""
+
+
 PARSE_GAS_IDENTITY_SQL = _q(
     """SELECT ghgrp_id, year, facility_name, province, npri_id_p AS npri_id, naics_code, naics_description FROM gp"""
 )
@@ -629,7 +647,13 @@ CONSTRAINT_VIOLATIONS_SQL = _q(
     ) AS v(table_name, column_name, rule, violations) WHERE violations > 0"""
 )
 
+HEADLINE_KEYED_BY_NAME_SQL = (
+    f"SELECT * FROM ({PRELUDE}{_HEADLINE_ROW.format(key='ghgrp_id')})\nUNION ALL\n"
+    f"SELECT * FROM ({PRELUDE_KEYED_BY_NAME}{_HEADLINE_ROW.format(key='name_key')})"
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "headline_keyed_by_name": HEADLINE_KEYED_BY_NAME_SQL,
     "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
     "required_gas_columns": REQUIRED_GAS_COLUMNS_SQL,
     "raw_p2_file_roundtrip": RAW_P2_FILE_ROUNDTRIP_SQL,

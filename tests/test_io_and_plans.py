@@ -213,3 +213,25 @@ def test_report_export_is_identical_on_rerun(spark, sf_small):
     export_report(grouped, second)
     assert _folder_text(first) == _folder_text(second)
     assert back.count() == grouped.count()
+
+
+def test_append_gas_facts_keeps_both_loads(spark, sf_small):
+    stored = emissions.append_gas_facts(spark, sf_small)
+    facts = emissions.gas_fact_rows(spark, sf_small)
+    n = facts.count()
+    assert stored.count() == 2 * n
+    ids = stored.agg(F.countDistinct("row_id"), F.count(F.lit(1)), F.min("row_id")).first()
+    assert ids[0] == ids[1] and ids[2] is not None
+    ordered = [r.row_id for r in stored.select("row_id").orderBy("row_id").collect()]
+    assert ordered == sorted(ordered)
+    without_ids = sorted((tuple(r) for r in stored.drop("row_id").collect()), key=repr)
+    assert without_ids == sorted((tuple(r) for r in facts.unionByName(facts).collect()), key=repr)
+
+
+def test_report_run_date_is_the_injected_utc_time(spark, sf_small):
+    import datetime as dt
+
+    now = dt.datetime(2026, 12, 31, 23, 30, tzinfo=dt.timezone(dt.timedelta(hours=-5)))
+    row = reports.report_run_date(spark, sf_small, now=now).first()
+    assert row.run_date == "2027-01-01"
+    assert row.load_timestamp.strftime("%Y-%m-%d %H:%M") in {"2027-01-01 04:30", "2026-12-31 23:30"}
