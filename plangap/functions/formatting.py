@@ -32,5 +32,5 @@ def load_timestamp(now: _dt.datetime | None = None) -> Column:
 
 
 def run_date(ts: Column | str) -> Column:
-    """Date text ``yyyy-MM-dd`` of a timestamp in the session time zone (UTC)."""
-    return F.date_format(_col(ts), "yyyy-MM-dd")
+    """UTC date text ``yyyy-MM-dd`` of a timestamp, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyy-MM-dd")

@@ -103,13 +103,24 @@ def source_category_labels(source: DataFrame) -> DataFrame:
     )
 
 
+def _fitting_cast(name: str, dtype: T.DataType) -> F.Column:
+    c = F.col(name)
+    if isinstance(dtype, T.DecimalType):
+        limit = F.lit(10 ** (dtype.precision - dtype.scale)).cast("decimal(38,0)")
+        too_big = c.isNotNull() & (F.abs(F.round(c, dtype.scale)) >= limit)
+        message = f"{name} does not fit {dtype.simpleString()}"
+        return F.when(too_big, F.raise_error(F.lit(message)).cast(dtype)).otherwise(c.cast(dtype))
+    return c.cast(dtype)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Keep the schema's columns, in its order, cast to its types.
 
-    Casts run under ANSI mode, so a value that does not fit its stored type
-    (a trend beyond decimal(10,2), say) fails the job instead of being lost.
+    A value that does not fit its stored decimal type (a trend beyond
+    decimal(10,2), say) fails the job instead of being lost, with or without
+    ANSI mode.
     """
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[_fitting_cast(f.name, f.dataType).alias(f.name) for f in schema.fields])
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
