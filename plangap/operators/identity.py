@@ -14,6 +14,7 @@ from plangap import schemas
 from plangap.functions import decode_labels, round_half_up, to_number, to_year
 from plangap.operators.cleaning import conform, drop_blank_category, drop_empty_measures, parse_gas_identity, unpivot_gases
 from plangap.operators.ordering import latest_per_key, ordered_position
+from plangap.session import materialize
 
 ATTRIBUTES = ["facility_name", "npri_id", "province", "naics_code", "naics_description"]
 
@@ -38,10 +39,16 @@ def assign_surrogate_key(latest: DataFrame, name: str = "facility_id") -> DataFr
 
 
 def facility_dimension(gas: DataFrame, keep_latest_year: bool = False) -> DataFrame:
-    """The facility dimension: surrogate key, ``ghgrp_id`` and newest attributes."""
+    """The facility dimension: surrogate key, ``ghgrp_id`` and newest attributes.
+
+    It is materialised once, so every fact, match and report that joins it
+    scans a compact table instead of recomputing the keys.
+    """
     dim = assign_surrogate_key(latest_facility_attributes(gas))
     cols = ["facility_id", "ghgrp_id", "facility_name", "npri_id", "province", "naics_code", "naics_description"]
-    return dim.select(*cols, *(["latest_year"] if keep_latest_year else []))
+    return materialize(dim.select(*cols, "latest_year"), "dim-facility").select(
+        *cols, *(["latest_year"] if keep_latest_year else [])
+    )
 
 
 def attach_facility_id(df: DataFrame, dim: DataFrame, how: str = "left", null_safe: bool = True) -> DataFrame:
