@@ -74,17 +74,6 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def materialize(df, label: str):
-    """Write ``df`` once to a new folder under the shared root and read it back.
-
-    Cuts lineage (a lost executor recomputes from the files, not the whole
-    plan) and gives later joins the table's real size.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A folder path, unique to this call, under the shared root (not created yet)."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
