@@ -64,16 +64,21 @@ def ordered_position(
     (one row per partition and group) is combined in one place.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(c).asc_nulls_last() for c in partition_by] + sort_columns(order)
     staged = new_work_dir(spark, "positions")
     # The range partitioner samples its input in a job of its own; persisting
     # the input lets the sample and the write share one computation.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Without an explicit count, adaptive execution may merge adjacent
+        # ranges into fewer partitions; merged partitions stay in range order.
+        ranged_source = (
+            source.repartitionByRange(num_partitions, *sort_cols)
+            if num_partitions
+            else source.repartitionByRange(*sort_cols)
+        )
         (
-            source.repartitionByRange(n, *sort_cols)
-            .sortWithinPartitions(*sort_cols)
+            ranged_source.sortWithinPartitions(*sort_cols)
             .withColumn("_pid", F.spark_partition_id())
             .withColumn("_mid", F.monotonically_increasing_id())
             .write.mode("errorifexists")

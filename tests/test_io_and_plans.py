@@ -76,11 +76,12 @@ def test_raw_p2_file_is_readable(spark, sf_small):
     assert {r.has_p2_plan for r in back.select("has_p2_plan").distinct().collect()} <= {"true", "false", None}
 
 
-def test_ordered_position_matches_row_number(spark):
+@pytest.mark.parametrize("num_partitions", [7, None])
+def test_ordered_position_matches_row_number(spark, num_partitions):
     rnd = random.Random(7)
     rows = [(rnd.choice([None, 1, 2, 3]), rnd.choice([None, "a", "b", "c"]), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g int, s string, id int").repartition(13)
-    got = ordered_position(df, [("s", False), ("id", True)], partition_by=["g"], num_partitions=7)
+    got = ordered_position(df, [("s", False), ("id", True)], partition_by=["g"], num_partitions=num_partitions)
     w = Window.partitionBy("g").orderBy(F.col("s").asc_nulls_last(), F.col("id").desc())
     want = df.withColumn("expected", F.row_number().over(w)).select("id", "expected")
     joined = got.join(want, "id")
