@@ -236,3 +236,19 @@ def test_report_run_date_is_the_injected_utc_time(spark, sf_small):
     row = reports.report_run_date(spark, sf_small, now=now).first()
     assert row.run_date == "2027-01-01"
     assert row.load_timestamp.strftime("%Y-%m-%d %H:%M") in {"2027-01-01 04:30", "2026-12-31 23:30"}
+
+
+def test_document_set_replacement_keeps_explicit_nulls(spark):
+    import glob
+
+    from plangap.plans.registry import replace_documents
+
+    store = TableStore(spark, new_work_dir(spark, "docs-test"))
+    docs = spark.createDataFrame([(None, 5, 2020, True, False), (3, None, None, False, True)], schemas.P2_RECORD)
+    back = replace_documents(store, docs)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
+    head = store._head("p2_documents")
+    text = "".join(open(f).read() for seg in head["segments"] for f in glob.glob(f"{seg}/part-*"))
+    assert '"facility_id":null' in text and '"npri_id":null' in text
+    empty = replace_documents(store, spark.createDataFrame([], schemas.P2_RECORD))
+    assert empty.count() == 0 and empty.schema == schemas.P2_RECORD
