@@ -89,3 +89,32 @@ def compute_trend(yearly: DataFrame, years: int = TREND_YEARS, ratio: float = LO
     decimal(10,2) fails the job.
     """
     return conform(trend_wide(yearly, years, ratio), schemas.TREND)
+
+
+def yearly_outliers(yearly: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Reporting years far below or above both neighbouring reported years.
+
+    A year is a ``dip`` when its total is under ``1/factor`` of both the
+    previous and the next reported year's total, and a ``spike`` when it is
+    over ``factor`` times both; neighbours must be positive.  Such single bad
+    years distort the three-year trend when they fall on the baseline.
+    """
+    w = Window.partitionBy("facility_id").orderBy("year")
+    total = F.col("total_co2e_tonnes")
+    framed = yearly.select(
+        "facility_id",
+        "year",
+        "total_co2e_tonnes",
+        F.lag("year").over(w).alias("prev_year"),
+        F.lag("total_co2e_tonnes").over(w).alias("prev_total"),
+        F.lead("year").over(w).alias("next_year"),
+        F.lead("total_co2e_tonnes").over(w).alias("next_total"),
+    )
+    f = F.lit(factor).cast("decimal(10,4)")
+    prev, nxt = F.col("prev_total"), F.col("next_total")
+    positive = (prev > 0) & (nxt > 0)
+    kind = (
+        F.when(positive & (total * f < prev) & (total * f < nxt), F.lit("dip"))
+        .when(positive & (total > prev * f) & (total > nxt * f), F.lit("spike"))
+    )
+    return framed.withColumn("kind", kind).where(F.col("kind").isNotNull())

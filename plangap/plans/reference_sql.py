@@ -652,7 +652,21 @@ HEADLINE_KEYED_BY_NAME_SQL = (
     f"SELECT * FROM ({PRELUDE_KEYED_BY_NAME}{_HEADLINE_ROW.format(key='name_key')})"
 )
 
+YEARLY_OUTLIERS_SQL = _q(
+    """SELECT facility_id, year, total_co2e_tonnes, prev_year, prev_total, next_year, next_total,
+       CASE WHEN prev_total > 0 AND next_total > 0 AND total_co2e_tonnes * 10 < prev_total AND total_co2e_tonnes * 10 < next_total THEN 'dip'
+            WHEN prev_total > 0 AND next_total > 0 AND total_co2e_tonnes > prev_total * 10 AND total_co2e_tonnes > next_total * 10 THEN 'spike'
+       END AS kind
+    FROM (
+      SELECT facility_id, year, CAST(total AS DECIMAL(28,2)) AS total_co2e_tonnes,
+             lag(year) OVER w AS prev_year, CAST(lag(total) OVER w AS DECIMAL(28,2)) AS prev_total,
+             lead(year) OVER w AS next_year, CAST(lead(total) OVER w AS DECIMAL(28,2)) AS next_total
+      FROM yt WINDOW w AS (PARTITION BY facility_id ORDER BY year))
+    WHERE kind IS NOT NULL"""
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "yearly_outliers": YEARLY_OUTLIERS_SQL,
     "headline_keyed_by_name": HEADLINE_KEYED_BY_NAME_SQL,
     "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
     "required_gas_columns": REQUIRED_GAS_COLUMNS_SQL,

@@ -316,3 +316,16 @@ def test_flags_blank_as(spark):
     df = spark.createDataFrame([(None,), (True,), (False,)], "f boolean")
     assert [r[0] for r in df.select(to_flag("f")).collect()] == [True, True, False]
     assert [r[0] for r in df.select(to_flag("f", blank_as=False)).collect()] == [False, True, False]
+
+
+def test_yearly_outliers(spark):
+    rows = [
+        (1, 2019, "1000"), (1, 2020, "50"), (1, 2021, "900"),          # dip between two normal years
+        (2, 2019, "100"), (2, 2020, "5000"), (2, 2021, "120"),         # spike
+        (3, 2019, "0"), (3, 2020, "5000"), (3, 2021, "100"),           # zero neighbour: not judged
+        (4, 2019, "1000"), (4, 2020, "200"), (4, 2021, "900"),         # low but not tenfold
+        (5, 2020, "10"), (5, 2021, "100000"),                          # last year has no next neighbour
+    ]
+    yearly = spark.createDataFrame([(f, y, D(v)) for f, y, v in rows], "facility_id int, year smallint, total_co2e_tonnes decimal(28,2)")
+    got = sorted((r.facility_id, r.year, r.kind) for r in trend.yearly_outliers(yearly).collect())
+    assert got == [(1, 2020, "dip"), (2, 2020, "spike")]
