@@ -150,3 +150,10 @@ def facility_name_history(spark: SparkSession, input_dir: str) -> DataFrame:
     s = Stages(spark, input_dir)
     rows = cleaning.parse_gas_identity(s.gas).select("ghgrp_id", "facility_name", "year")
     return quality.facility_name_history(identity.attach_facility_id(rows, s.dim).drop("ghgrp_id"))
+
+
+def facility_attribute_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Years in which each facility's reported province or sector changed."""
+    s = Stages(spark, input_dir)
+    rows = cleaning.parse_gas_identity(s.gas).where(F.col("year").isNotNull())
+    return quality.facility_attribute_changes(identity.attach_facility_id(rows, s.dim).drop("ghgrp_id"))

@@ -665,7 +665,30 @@ YEARLY_OUTLIERS_SQL = _q(
     WHERE kind IS NOT NULL"""
 )
 
+_ATTRIBUTE_FRAMES = """(
+      SELECT facility_id, year, lag(year) OVER w AS previous_year,
+             lag(province) OVER w AS prev_province, province,
+             lag(naics_description) OVER w AS prev_sector, naics_description
+      FROM (
+        SELECT * FROM (
+          SELECT d.facility_id, g.year, g.province, g.naics_description, row_number() OVER (
+            PARTITION BY d.facility_id, g.year
+            ORDER BY g.facility_name ASC NULLS LAST, g.npri_id_p ASC NULLS LAST, g.province ASC NULLS LAST,
+                     g.naics_code ASC NULLS LAST, g.naics_description ASC NULLS LAST) AS rn
+          FROM gp g JOIN dim d ON g.ghgrp_id IS NOT DISTINCT FROM d.ghgrp_id WHERE g.year IS NOT NULL)
+        WHERE rn = 1)
+      WINDOW w AS (PARTITION BY facility_id ORDER BY year))"""
+
+FACILITY_ATTRIBUTE_CHANGES_SQL = _q(
+    f"""SELECT facility_id, year, previous_year, 'province' AS attribute, prev_province AS previous_value, province AS value
+    FROM {_ATTRIBUTE_FRAMES} WHERE previous_year IS NOT NULL AND prev_province IS DISTINCT FROM province
+    UNION ALL
+    SELECT facility_id, year, previous_year, 'sector', prev_sector, naics_description
+    FROM {_ATTRIBUTE_FRAMES} WHERE previous_year IS NOT NULL AND prev_sector IS DISTINCT FROM naics_description"""
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "facility_attribute_changes": FACILITY_ATTRIBUTE_CHANGES_SQL,
     "yearly_outliers": YEARLY_OUTLIERS_SQL,
     "headline_keyed_by_name": HEADLINE_KEYED_BY_NAME_SQL,
     "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
