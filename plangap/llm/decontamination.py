@@ -1,13 +1,17 @@
 """Removal of benchmark passages from training text.
 
-The normalised word windows of all benchmark items form a hash table that is
-broadcast when it is small.  Every window of every document probes it; hits are
-gathered per document and compared word by word with the text before they
-count.  Everything runs as built-in DataFrame functions.
+Every normalised word window of the benchmark is filed under the hashes of the
+blocks of half its width that it contains; this table is broadcast when it is
+small.  A window that stands in a document covers a whole aligned block there, so
+it is enough to look up each document's non-overlapping blocks.  What they suggest
+is compared word by word with the text before it counts.  Everything runs as
+built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,21 +23,24 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def words(text: Column) -> Column:
     """The words of a text with A-Z in lower case; none for a null text."""
-    parts = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), f"{SEPARATORS}+")
-    return F.filter(parts, lambda w: w != "")
+    # Plain ASCII text, where no other letter can change, takes the faster function.
+    low = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    return F.filter(F.split(F.coalesce(low, F.lit("")), f"{SEPARATORS}+"), lambda w: w != "")
 
 
-def _window_hash(hashes: Column, start: Column, length: int) -> Column:
-    """Hash of ``length`` words from ``start``, out of the words' own hashes."""
-    return F.xxhash64(*[F.get(hashes, start + i) for i in range(length)])
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
-def _probes(hashes: str, length: int) -> Column:
-    """``start`` and ``hash`` of every window of ``length`` words."""
-    last = F.size(hashes) - length
-    window = lambda i: F.struct(i.alias("start"), _window_hash(F.col(hashes), i, length).alias("hash"))
-    none = F.array().cast("array<struct<start:int,hash:bigint>>")
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), window)).otherwise(none)
+def _block(width: int) -> int:
+    """The longest block of which every window of ``width`` words covers an aligned one."""
+    return (width + 1) // 2
+
+
+def _block_hash(hashes: Column, start: Column, length: int) -> Column:
+    """Hash of ``length`` words from ``start``, out of the words' own hashes."""
+    return F.xxhash64(F.lit(length), *[F.get(hashes, start + i) for i in range(length)])
 
 
 def benchmark_windows(items: DataFrame, id_col: str, text_col: str, width: int = 10) -> DataFrame:
@@ -47,6 +54,24 @@ def benchmark_windows(items: DataFrame, id_col: str, text_col: str, width: int =
     return windows.groupBy("words").agg(F.collect_set("item").alias("items"))
 
 
+def _filed(windows: DataFrame, widths: list[int]) -> DataFrame:
+    """The windows under the ``hash`` of every block in them, ``offset`` words from their start."""
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    blocks = lambda n: F.transform(
+        F.sequence(F.lit(0), F.lit(n - _block(n))), lambda i: F.struct(i.alias("offset"), _block_hash(F.col("_h"), i, _block(n)).alias("hash"))
+    )
+    by_width = F.coalesce(*[F.when(F.size("words") == n, blocks(n)) for n in widths])
+    return windows.withColumn("_h", hashes).select("words", "items", F.inline(by_width))
+
+
+def _aligned_blocks(hashes: Column, length: int) -> Column:
+    """``start`` and ``hash`` of the non-overlapping blocks of ``length`` words."""
+    last = F.size(hashes) - length
+    block = lambda i: F.struct(i.alias("start"), _block_hash(hashes, i, length).alias("hash"))
+    none = F.array().cast("array<struct<start:int,hash:bigint>>")
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last, F.lit(length)), block)).otherwise(none)
+
+
 def _covered(spans: Column) -> Column:
     """How many positions the ``[start, end)`` spans cover together."""
     return F.aggregate(
@@ -75,47 +100,50 @@ def find_contamination(
     item_id_col: str,
     item_text_col: str,
     width: int = 10,
-    broadcast_windows: int = 2_000_000,
+    broadcast_windows: int = 1_000_000,
 ) -> DataFrame:
     """``docs`` plus ``n_words``, ``n_hit`` (words inside a benchmark window),
     ``items`` (sorted ids of the items found, as text) and ``clean_text`` (the
     text without those words).
 
     The window table is broadcast up to ``broadcast_windows`` windows of at most
-    ``width`` words, and joined by its hash otherwise.  Rows without an id, or
+    ``width`` words, and joined by its hashes otherwise.  Rows without an id, or
     sharing one, are each compared with their own text.  Input columns named
     like an added one are replaced.
     """
     docs = docs.drop("n_words", "n_hit", "items", "clean_text")
-    windows = benchmark_windows(items, item_id_col, item_text_col, width).withColumn("length", F.size("words"))
-    sizes = {r["length"]: r["count"] for r in windows.groupBy("length").count().collect()}
+    windows = benchmark_windows(items, item_id_col, item_text_col, width)
+    sizes = {r["n"]: r["count"] for r in windows.groupBy(F.size("words").alias("n")).count().collect()}
     widths = sorted(sizes) or [width]
-    own_hashes = F.transform("words", lambda w: F.xxhash64(w))
-    by_width = [F.when(F.col("length") == n, _window_hash(own_hashes, F.lit(0), n)) for n in widths]
-    lookup = windows.withColumn("hash", F.coalesce(*by_width))
-    lookup = F.broadcast(lookup) if sum(sizes.values()) <= broadcast_windows else lookup
+    filed = _filed(windows, widths)
+    filed = F.broadcast(filed) if sum(sizes.values()) <= broadcast_windows else filed
 
     tokens = docs.select(F.col(id_col).alias("_id"), F.transform(words(F.col(text_col)), lambda w: F.xxhash64(w)).alias("w"))
-    # Every length that benchmark windows have, at every position where it fits.
-    probes = tokens.select("_id", F.inline(F.concat(*[_probes("w", n) for n in widths])))
-    hits = (
-        probes.join(lookup, "hash")
-        .groupBy("_id")
-        .agg(F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("end"), "words", "items")).alias("_hits"))
-    )
-
-    joined = docs.join(hits, docs[id_col].eqNullSafe(hits["_id"]), "left").drop("_id")
-    own = words(docs[text_col])
-    exact = F.transform(F.array(own), lambda w: F.filter("_hits", lambda h: F.slice(w, h["start"] + 1, F.size(h["words"])) == h["words"]))[0]
-    checked = joined.withColumn("_hits", F.when(F.col("_hits").isNotNull(), exact).otherwise(F.col("_hits")))
-    spans = F.transform("_hits", lambda h: F.struct(h["start"].alias("start"), h["end"].alias("end")))
-    found = F.coalesce(F.size("_hits"), F.lit(0)) > 0
+    blocks = tokens.select("_id", F.inline(F.concat(*[_aligned_blocks(F.col("w"), n) for n in sorted({_block(n) for n in widths})])))
+    hit = F.struct((F.col("start") - F.col("offset")).alias("start"), "words", "items")
+    hits = blocks.join(filed, "hash").where(F.col("start") >= F.col("offset")).groupBy("_id").agg(F.collect_set(hit).alias("_hits"))
+
+    def verified(own: Column) -> Column:
+        return F.filter("_hits", lambda h: F.slice(own, h["start"] + 1, F.size(h["words"])) == h["words"])
+
+    def summary(found: Column) -> Column:
+        spans = F.transform(found, lambda h: F.struct(h["start"].alias("start"), (h["start"] + F.size(h["words"])).alias("end")))
+        return _let(
+            spans,
+            lambda s: F.struct(
+                _covered(s).alias("n_hit"),
+                F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda h: h["items"])))).alias("items"),
+                F.when(F.size(s) > 0, _without(docs[text_col], s)).otherwise(docs[text_col]).alias("clean_text"),
+            ),
+        )
+
+    joined = docs.join(hits, docs[id_col].eqNullSafe(hits["_id"]), "left")
+    checked = joined.withColumn("_found", F.when(F.col("_hits").isNotNull(), _let(_let(words(docs[text_col]), verified), summary)))
+    parts = F.split(F.coalesce(docs[text_col], F.lit("")), f"{SEPARATORS}+")
     return checked.select(
         *[docs[c] for c in docs.columns],
-        F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"),
-        F.when(found, _covered(spans)).otherwise(0).cast("bigint").alias("n_hit"),
-        F.when(found, F.array_sort(F.array_distinct(F.flatten(F.transform("_hits", lambda h: h["items"])))))
-        .otherwise(F.array().cast("array<string>"))
-        .alias("items"),
-        F.when(found, _without(docs[text_col], spans)).otherwise(docs[text_col]).alias("clean_text"),
+        F.size(F.filter(parts, lambda w: w != "")).cast("bigint").alias("n_words"),
+        F.coalesce("_found.n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
+        F.coalesce("_found.items", F.array().cast("array<string>")).alias("items"),
+        F.when(F.col("_found").isNull(), docs[text_col]).otherwise(F.col("_found.clean_text")).alias("clean_text"),
     )
