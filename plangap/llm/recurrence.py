@@ -15,6 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+def to_bytes(ordered: np.ndarray) -> bytes:
+    """Ascending hashes as eight rows of bytes, the highest last.  Those of one range
+    share their first bits, so the upper rows shrink to little in a compressed shuffle."""
+    return ordered.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_bytes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
 PACKED = "bundle int, part int, once binary, again binary, asked binary"
 
 
@@ -26,7 +36,7 @@ def pack(bundle: int, hashes: np.ndarray, parts: int, asked: np.ndarray | None =
     width = (1 << 64) // parts + 1
     bounds = np.array([i * width for i in range(1, parts)], dtype=np.uint64)
     repeated = n > 1
-    cut = lambda x: [part.tobytes() for part in np.split(x, np.searchsorted(x, bounds))]
+    cut = lambda x: [to_bytes(part) for part in np.split(x, np.searchsorted(x, bounds))]
     once, again = cut(values[~repeated]), cut(values[repeated])
     questions = [None] * parts if wanted is None else cut(wanted)
     rows = [(bundle, i, o, a, q) for i, (o, a, q) in enumerate(zip(once, again, questions)) if o or a]
@@ -37,13 +47,13 @@ def pack(bundle: int, hashes: np.ndarray, parts: int, asked: np.ndarray | None =
 
 def _recurring(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = [r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("bundle", "once", "again", "asked")))]
-    values = np.sort(np.concatenate([np.frombuffer(x, dtype="<u8") for _, o, a, _ in rows for x in (o, a, a)]))
+    values = np.sort(np.concatenate([from_bytes(x) for _, o, a, _ in rows for x in (o, a, a)]))
     shared = np.unique(values[1:][values[1:] == values[:-1]])
     for bundle, once, again, asked in rows:
-        wanted = np.frombuffer(once + again if asked is None else asked, dtype="<u8")
+        wanted = np.concatenate([from_bytes(once), from_bytes(again)]) if asked is None else from_bytes(asked)
         known = wanted[contains(shared, wanted)]
         if len(known):
-            yield pa.RecordBatch.from_arrays([pa.array([bundle], pa.int32()), pa.array([known.tobytes()], pa.binary())], names=["bundle", "hashes"])
+            yield pa.RecordBatch.from_arrays([pa.array([bundle], pa.int32()), pa.array([to_bytes(np.sort(known))], pa.binary())], names=["bundle", "hashes"])
 
 
 def recurring(packed: DataFrame) -> DataFrame:
@@ -53,7 +63,7 @@ def recurring(packed: DataFrame) -> DataFrame:
 
 def unpack(table: pa.Table) -> np.ndarray:
     """Sorted hashes from the rows that ``recurring`` returned for one bundle."""
-    return np.sort(np.frombuffer(b"".join(table.column("hashes").to_pylist()), dtype="<u8"))
+    return np.sort(np.concatenate([np.zeros(0, "<u8"), *map(from_bytes, table.column("hashes").to_pylist())]))
 
 
 def contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
