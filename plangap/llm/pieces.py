@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Characters of distinct words indexed together, texts' characters handled
 # together, and words whose encoding a task remembers.
-INDEXED, HANDLED, REMEMBERED = 1 << 20, 1 << 22, 1 << 20
+INDEXED, HANDLED, REMEMBERED = 1 << 19, 1 << 21, 1 << 19
+# Piece ids decoded together.
+DECODED = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,12 @@ class Vocabulary:
             codes[row, : len(piece)] = [ord(c) for c in piece]
         return ids, lengths, codes
 
+    @cached_property
+    def spelling(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all pieces in a row, and where each begins and how many it has."""
+        sizes = np.array([len(b) for b in self.output])
+        return np.frombuffer(b"".join(self.output), np.uint8), np.cumsum(sizes) - sizes, sizes
+
     @cached_property
     def word(self) -> re.Pattern:
         """Stretches that no piece reaches across."""
@@ -70,7 +78,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in ids]
     pieces = [None if special[i] or model.is_byte(i) else model.id_to_piece(i) for i in ids]
     by_score = np.argsort([-model.get_score(i) for i in ids], kind="stable")
-    ranks = np.empty(len(pieces), dtype=np.int64)
+    ranks = np.empty(len(pieces), dtype=np.int32)
     ranks[by_score] = np.arange(len(pieces))
     output = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else (pieces[i] or "").replace(SPACE, " ").encode() for i in ids]
     byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
@@ -117,7 +125,7 @@ def occurrences(codes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray,
     first, last = bound(False), bound(True)
     count = last - first
     at = order[_ragged(first, count)]
-    return at, at + np.repeat(lengths, count), np.repeat(ids, count)
+    return tuple(x.astype(np.int32) for x in (at, at + np.repeat(lengths, count), np.repeat(ids, count)))
 
 
 def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -130,7 +138,7 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     joined = "\0".join(words) + "\0"
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype="<u4")
     begins = np.cumsum([0] + [len(w) + 1 for w in words])
-    word = np.repeat(np.arange(len(words)), np.diff(begins))
+    word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(begins))
     start, end, piece = occurrences(codes, vocabulary)
     single = end - start == 1
     token = np.full(len(codes) + 1, -1)  # id of the token that begins at a character
@@ -247,9 +255,14 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     return to_ids(text)
 
 
-def decode_ids(ids: Iterable[int], vocabulary: Vocabulary) -> str:
-    """The text of a list of piece ids, without the space put before its first word."""
-    return b"".join(map(vocabulary.output.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+def decode_ids(ids: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> list[str]:
+    """The texts whose piece ids stand in a row in ``ids`` and stop at ``ends``, each
+    without the space put before its first word."""
+    data, starts, sizes = vocabulary.spelling
+    written = sizes[ids]
+    text = data[_ragged(starts[ids], written)].tobytes()
+    cuts = np.append(0, np.cumsum(written))[np.append(0, ends)].tolist()
+    return [text[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(cuts, cuts[1:])]
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -257,6 +270,13 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def to_text(column: pa.Array) -> pa.Array:
-        return pa.array([None if i is None else decode_ids(i, vocabulary) for i in column.to_pylist()], pa.string())
+        ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).astype(np.int64)
+        values, texts, row = column.flatten().to_numpy(), [], 0
+        while row < len(column):
+            begin = ends[row - 1] if row else 0
+            stop = max(row + 1, int(np.searchsorted(ends, begin + DECODED)))
+            texts += decode_ids(values[begin : ends[stop - 1]], ends[row:stop] - begin, vocabulary)
+            row = stop
+        return pa.array([t if valid else None for t, valid in zip(texts, column.is_valid().to_pylist())], pa.string())
 
     return to_text(ids)
