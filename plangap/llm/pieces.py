@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Characters of distinct words indexed together, texts' characters handled
 # together, and words whose encoding a task remembers.
-INDEXED, HANDLED, REMEMBERED = 1 << 19, 1 << 21, 1 << 19
+INDEXED, HANDLED, REMEMBERED = 1 << 18, 1 << 20, 1 << 18
 # Piece ids decoded together.
 DECODED = 1 << 19
 
@@ -240,17 +240,23 @@ def _portions(texts: list[str | None]) -> Iterable[list[str | None]]:
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """Piece ids of a text column.  An empty text has none; a null text gives null."""
+    """A struct of ``ids``, the piece ids of a text column, and ``round_trip``, whether
+    they give the text back.  An empty text has no ids; a null text gives null ids
+    and counts as given back."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, round_trip boolean")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary)
         for batch in batches:
-            texts = batch.to_pylist()
-            parts = [encoder(portion) for portion in _portions(texts)]
+            texts, parts, same = batch.to_pylist(), [], []
+            for portion in _portions(texts):
+                ids, sizes = encoder(portion)
+                parts.append((ids, sizes))
+                same += [t is None or t == back for t, back in zip(portion, decode_ids(ids, np.cumsum(sizes), vocabulary))]
             values = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)])
             offsets = np.cumsum(np.concatenate([[0], *(sizes for _, sizes in parts)])).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()), mask=pa.array([t is None for t in texts]))
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()), mask=pa.array([t is None for t in texts], pa.bool_()))
+            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], names=["ids", "round_trip"])
 
     return to_ids(text)
 

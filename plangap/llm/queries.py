@@ -93,12 +93,12 @@ def document_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def encoded(docs: DataFrame, vocabulary: pieces.Vocabulary) -> DataFrame:
     """``docs`` with ``piece_ids``, ``n_pieces`` and ``round_trip``; a null text has null ids."""
-    with_ids = docs.withColumn("piece_ids", pieces.encode(F.col("text"), vocabulary))
-    return with_ids.withColumns(
-        {
-            "n_pieces": F.coalesce(F.size("piece_ids"), F.lit(0)).cast("bigint"),
-            "round_trip": pieces.decode(F.col("piece_ids"), vocabulary).eqNullSafe(F.col("text")),
-        }
+    result = docs.withColumn("_encoded", pieces.encode(F.col("text"), vocabulary))
+    return result.select(
+        *docs.columns,
+        F.col("_encoded.ids").alias("piece_ids"),
+        F.coalesce(F.size("_encoded.ids"), F.lit(0)).cast("bigint").alias("n_pieces"),
+        "_encoded.round_trip",
     )
 
 
