@@ -69,7 +69,7 @@ def codewords(n: int) -> np.ndarray:
     best-separated of a fixed series of random codes."""
     if n <= 5:
         splits = range(1, 1 << (n - 1)) if n > 1 else range(0)
-        return np.array([[1 if s >> i & 1 else -1 for s in splits] for i in range(n)], dtype=np.int8).reshape(n, -1)
+        return np.array([[1 if s >> i & 1 else -1 for s in splits] for i in range(n)], dtype=np.int8).reshape(n, len(splits))
     rng = np.random.default_rng(n)
     bits = int(np.ceil(10 * np.log2(n)))
     best, apart = None, -1
