@@ -200,4 +200,5 @@ def predict(text: Column, model: LanguageModel, min_gap: float = 0.1) -> Column:
             names=["lang", "score", "ambiguous"],
         )
 
-    return identify(text)
+    # Declared so that a filter on the answer does not compute it a second time.
+    return identify.asNondeterministic()(text)
