@@ -44,16 +44,15 @@ def facility_dimension(gas: DataFrame, keep_latest_year: bool = False) -> DataFr
     return dim.select(*cols, *(["latest_year"] if keep_latest_year else []))
 
 
-def attach_facility_id(df: DataFrame, dim: DataFrame, how: str = "left", null_safe: bool = True) -> DataFrame:
+def attach_facility_id(df: DataFrame, dim: DataFrame) -> DataFrame:
     """Many-to-one lookup of ``facility_id`` by ``ghgrp_id``.
 
-    With ``null_safe`` a null ID finds the facility formed by null IDs.  The
+    A null ID finds the facility formed by null IDs.  The
     join strategy is left to adaptive execution (broadcast when the
     dimension is small at run time, else a sort-merge join with skew splits).
     """
     lookup = dim.select(F.col("ghgrp_id").alias("_dim_ghgrp_id"), "facility_id")
-    cond = df["ghgrp_id"].eqNullSafe(lookup["_dim_ghgrp_id"]) if null_safe else df["ghgrp_id"] == lookup["_dim_ghgrp_id"]
-    return df.join(lookup, cond, how).drop("_dim_ghgrp_id")
+    return df.join(lookup, df["ghgrp_id"].eqNullSafe(lookup["_dim_ghgrp_id"]), "left").drop("_dim_ghgrp_id")
 
 
 def gas_measure_rows(gas: DataFrame) -> DataFrame:
@@ -81,8 +80,8 @@ def gas_fact_rows(gas: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def _source_with_keys(source: DataFrame, dim: DataFrame) -> DataFrame:
-    # A null ghgrp_id never equals a dimension ID, so such rows are orphans.
-    return attach_facility_id(source, dim, how="left", null_safe=False)
+    # A null ghgrp_id belongs to the facility that null IDs form, as in the gas fact.
+    return attach_facility_id(source, dim)
 
 
 def source_fact_rows_wide(source: DataFrame, dim: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plangap.config import GAS_TYPES, TIER_TOP
-from plangap.functions import emitter_tier, format_tonnes, safe_ratio, yes_no
+from plangap.config import GAS_TYPES, TIER_TOP, TOP_EMITTER_THRESHOLD
+from plangap.functions import emitter_tier, format_tonnes, pct_of, safe_ratio, yes_no
 from plangap.operators.joins import keyed_membership
-from plangap.operators.ordering import ordered_position, small_position
+from plangap.operators.ordering import latest_per_key, ordered_position, small_position
 
 GAP_COLUMNS = [
     "facility_id",
@@ -70,15 +70,17 @@ def province_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
-def emissions_trend_by_gas(facts: DataFrame) -> DataFrame:
-    """Per year and gas: total CO2e and the exact count of reporting facilities."""
+def emissions_trend_by_gas(facts: DataFrame, facility: str = "facility_id") -> DataFrame:
+    """Per year and gas: total CO2e and the exact count of reporting facilities.
+
+    ``facility`` is any column that tells facilities apart; null is one of them."""
     return facts.groupBy("year", "gas_type").agg(
         F.sum("quantity_co2e_tonnes").alias("total_co2e_tonnes"),
-        F.count_distinct("facility_id").alias("reporting_facility_count"),
+        F.count_distinct(F.struct(facility)).alias("reporting_facility_count"),
     )
 
 
-def approx_reporting_facilities(facts: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_reporting_facilities(facts: DataFrame, facility: str = "facility_id", lg_config_k: int = 14) -> DataFrame:
     """As ``emissions_trend_by_gas`` with a mergeable HLL sketch for the facility count.
 
     The sketch keeps a few kilobytes per group however long the history, and
@@ -86,16 +88,84 @@ def approx_reporting_facilities(facts: DataFrame, lg_config_k: int = 14) -> Data
     """
     return facts.groupBy("year", "gas_type").agg(
         F.sum("quantity_co2e_tonnes").alias("total_co2e_tonnes"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("facility_id", lg_config_k)).alias("reporting_facility_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.coalesce(F.col(facility).cast("string"), F.lit("\0")), lg_config_k)).alias("reporting_facility_count"),
     )
 
 
 def gas_series(facts: DataFrame, gases: list[str] = GAS_TYPES) -> DataFrame:
-    """Line-chart data: CO2e per year with one column per gas (null where none)."""
+    """Line-chart data: CO2e per year with one column per gas (null where none), years numbered from 1."""
     cols = [
         F.sum(F.when(F.col("gas_type") == g, F.col("quantity_co2e_tonnes"))).alias(g.lower()) for g in gases
     ]
-    return facts.groupBy("year").agg(*cols)
+    years = small_position(facts.groupBy("year").agg(*cols), [("year", False)])
+    return years.select("position", "year", *[g.lower() for g in gases])
+
+
+def plan_gap_breakdown(enriched: DataFrame, threshold: float = TOP_EMITTER_THRESHOLD) -> DataFrame:
+    """Top emitters without a plan by sector and province, with subtotals and a total.
+
+    ``level`` names what a row groups by; a null sector or province is a group of
+    its own, told apart from a subtotal by the level.
+    """
+    top = enriched.where(F.col("latest_year_co2e_tonnes") >= F.lit(threshold))
+    no_plan = F.col("has_p2_plan") == 0
+    cells = top.groupBy("naics_description", "province").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(no_plan).alias("gap"), F.sum(F.when(no_plan, F.col("latest_year_co2e_tonnes"))).alias("co2e")
+    )
+    # Every cell counts towards its pair, its sector, its province and the total.
+    levels = F.array(
+        *[
+            F.struct(
+                F.lit(level).alias("level"),
+                (F.col("naics_description") if sector else F.lit(None).cast("string")).alias("naics_description"),
+                (F.col("province") if province else F.lit(None).cast("string")).alias("province"),
+            )
+            for level, sector, province in (("sector_province", 1, 1), ("sector", 1, 0), ("province", 0, 1), ("all", 0, 0))
+        ]
+    )
+    rows = cells.select(F.inline(levels), "n", "gap", "co2e").groupBy("level", "naics_description", "province")
+    sums = rows.agg(F.sum("n").alias("top_emitters"), F.sum("gap").alias("without_plan"), F.coalesce(F.sum("co2e"), F.lit(0)).alias("co2e"))
+    return sums.select(
+        "level",
+        "naics_description",
+        "province",
+        "top_emitters",
+        "without_plan",
+        pct_of("without_plan", "top_emitters").alias("pct_without_plan"),
+        F.col("co2e").cast("decimal(28,2)").alias("co2e_without_plan"),
+    )
+
+
+def plan_gap_history(yearly: DataFrame, records: DataFrame, threshold: float = TOP_EMITTER_THRESHOLD) -> DataFrame:
+    """Each reporting year's top emitters, judged by their newest registry record up to that year."""
+    top = yearly.where(F.col("total_co2e_tonnes") >= F.lit(threshold)).select("facility_id", "year")
+    known = records.where(F.col("facility_id").isNotNull() & F.col("year").isNotNull())
+    known = known.select("facility_id", F.col("year").alias("record_year"), "npri_id", "has_p2_plan")
+    earlier = top.join(known, "facility_id").where(F.col("record_year") <= F.col("year"))
+    order = [("record_year", True), ("npri_id", False), ("has_p2_plan", True)]
+    newest = latest_per_key(earlier, ["facility_id", "year"], order, ["has_p2_plan"]).withColumn("found", F.lit(True))
+    judged = top.join(newest, ["facility_id", "year"], "left")
+    counts = judged.groupBy("year").agg(
+        F.count(F.lit(1)).alias("top_emitters"),
+        F.count_if(F.col("found").isNull() | (F.col("has_p2_plan") == F.lit(False))).alias("without_plan"),
+        F.count_if(F.col("found").isNull()).alias("without_record"),
+    )
+    return counts.select("year", "top_emitters", "without_plan", "without_record", pct_of("without_plan", "top_emitters").alias("pct_without_plan"))
+
+
+def source_gas_reconciliation(gas_facts: DataFrame, source_facts: DataFrame) -> DataFrame:
+    """Each facility-year's total by source category beside its total by gas, for the years of the source file."""
+    total = lambda facts, name: facts.groupBy("facility_id", "year").agg(F.sum("quantity_co2e_tonnes").alias(name))
+    years = source_facts.where(F.col("year").isNotNull()).select("year").distinct()
+    both = total(gas_facts, "gas_total").join(total(source_facts, "source_total"), ["facility_id", "year"], "full").join(years, "year", "left_semi")
+    amount = lambda c: F.col(c).cast("decimal(28,2)")
+    return both.select(
+        "facility_id",
+        "year",
+        amount("gas_total").alias("gas_total"),
+        amount("source_total").alias("source_total"),
+        (amount("source_total") - amount("gas_total")).cast("decimal(28,2)").alias("difference"),
+    )
 
 
 def sector_ranking(sectors: DataFrame) -> DataFrame:

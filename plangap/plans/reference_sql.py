@@ -107,7 +107,7 @@ gf AS (
   WHERE u.quantity_co2e_tonnes IS NOT NULL AND u.quantity_co2e_tonnes <> 0 AND u.year IS NOT NULL
 ),
 srck AS (
-  SELECT s.*, d.facility_id FROM source_reports s LEFT JOIN dim d ON s.ghgrp_id = d.ghgrp_id
+  SELECT s.*, d.facility_id FROM source_reports s LEFT JOIN dim d ON s.ghgrp_id IS NOT DISTINCT FROM d.ghgrp_id
 ),
 sf AS (
   SELECT facility_id, {_year('reference_year')} AS year, {_LABELS} AS source_category,
@@ -426,7 +426,7 @@ PROVINCE_PLAN_SHARE_SQL = _q(
 )
 
 GAS_SERIES_BY_YEAR_SQL = _q(
-    """SELECT year,
+    """SELECT CAST(row_number() OVER (ORDER BY year) AS INTEGER) AS position, year,
        max(total_co2e_tonnes) FILTER (WHERE gas_type = 'CO2') AS co2,
        max(total_co2e_tonnes) FILTER (WHERE gas_type = 'CH4') AS ch4,
        max(total_co2e_tonnes) FILTER (WHERE gas_type = 'N2O') AS n2o,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +9,10 @@ from plangap.config import P2_DOCUMENTS, P2_MAPPED_COLUMNS, RAW_P2_COLUMNS
 from plangap.operators import cleaning, registry
 from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
-from plangap.sources.readers import read_documents, read_text_csv
+from plangap.sources.readers import read_documents, read_raw_csv, read_text_csv
 from plangap.sources.sinks import write_csv, write_documents
 from plangap.sources.store import TableStore
 
-log = logging.getLogger(__name__)
-
 
 def flatten_registry_pages(spark: SparkSession, input_dir: str) -> DataFrame:
     """One flat record per page element, repeats kept."""
@@ -45,13 +41,12 @@ def registry_match_with_fallback(spark: SparkSession, input_dir: str) -> DataFra
 
 def clean_registry(stages: Stages, raw_path: str, clean_path: str) -> DataFrame:
     """The registry job: flatten pages, write the raw P2 file, validate its
-    columns, deduplicate, match, log the match counts and write the clean P2
+    columns, deduplicate, match, print the match counts and write the clean P2
     file.  Returns the clean records."""
     write_csv(stages.flat.select(*RAW_P2_COLUMNS), raw_path)
-    raw = read_text_csv(stages.spark, raw_path, RAW_P2_COLUMNS)
-    cleaning.require_columns(raw, P2_MAPPED_COLUMNS, "raw P2 file")
-    audit = registry.match_audit(stages.matched).first()
-    log.info("registry records: %s", audit.asDict())
+    # The file's own header, not the schema it is later read with.
+    cleaning.require_columns(read_raw_csv(stages.spark, raw_path), P2_MAPPED_COLUMNS, "raw P2 file")
+    print("Registry records:", registry.match_audit(stages.matched).first().asDict())
     write_csv(stages.p2, clean_path)
     return stages.p2
 

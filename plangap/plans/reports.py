@@ -85,12 +85,29 @@ def province_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def emissions_trend_by_gas(spark: SparkSession, input_dir: str) -> DataFrame:
     """CO2e and reporting facilities per year and gas."""
-    return reporting.emissions_trend_by_gas(Stages(spark, input_dir).gas_facts)
+    return reporting.emissions_trend_by_gas(Stages(spark, input_dir).gas_measures, "ghgrp_id")
 
 
 def approx_reporting_facilities(spark: SparkSession, input_dir: str) -> DataFrame:
     """As ``emissions_trend_by_gas`` with a sketch-based facility count."""
-    return reporting.approx_reporting_facilities(Stages(spark, input_dir).gas_facts)
+    return reporting.approx_reporting_facilities(Stages(spark, input_dir).gas_measures, "ghgrp_id")
+
+
+def plan_gap_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Top emitters without a P2 plan by sector and province, with subtotals and a total."""
+    return reporting.plan_gap_breakdown(Stages(spark, input_dir).enriched)
+
+
+def plan_gap_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each reporting year's top emitters and how many had no P2 plan by then."""
+    s = Stages(spark, input_dir)
+    return reporting.plan_gap_history(s.yearly, s.p2)
+
+
+def source_gas_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each facility-year's total by source category beside its total by gas."""
+    s = Stages(spark, input_dir)
+    return reporting.source_gas_reconciliation(s.gas_facts, s.source_facts)
 
 
 def sector_ranking(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -14,10 +14,11 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plangap.functions import normalize_name
 from plangap.operators import identity, reconcile, registry, reporting, trend
-from plangap.sources.readers import read_input
+from plangap.sources.readers import read_input, read_registry_pages
 
 
 class Stages:
@@ -52,7 +53,7 @@ class Stages:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return read_input(self.spark, self.input_dir, "registry_pages")
+        return read_registry_pages(self.spark, f"{self.input_dir.rstrip('/')}/registry_pages.parquet")
 
     @cached_property
     def selections(self) -> DataFrame:
@@ -71,6 +72,12 @@ class Stages:
     def gas_facts(self) -> DataFrame:
         return identity.gas_fact_rows(self.gas, self.dim)
 
+    @cached_property
+    def gas_measures(self) -> DataFrame:
+        """The gas fact's rows by ``ghgrp_id``, for results that need no facility key."""
+        rows = identity.gas_measure_rows(self.gas)
+        return rows.select("ghgrp_id", F.col("year").cast("smallint").alias("year"), "gas_type", F.col("quantity_co2e_tonnes").cast("decimal(18,2)").alias("quantity_co2e_tonnes"))
+
     @cached_property
     def source_facts(self) -> DataFrame:
         return identity.source_fact_rows(self.source, self.dim)

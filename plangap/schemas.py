@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from plangap.config import P2_MAPPED_COLUMNS
+
 _S = T.StringType()
 
 REGISTRY_RECORD = T.StructType(
@@ -28,6 +30,9 @@ REGISTRY_RECORD = T.StructType(
 )
 
 # One landed search-result page.
+# A flat record's mapped fields, before any parsing.
+P2_MAPPED = T.StructType([T.StructField(c, T.BooleanType() if c.startswith("has_") else _S) for c in P2_MAPPED_COLUMNS])
+
 REGISTRY_PAGE = T.StructType(
     [
         T.StructField("page_id", T.LongType()),

@@ -22,6 +22,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +70,16 @@ class TableStore:
 
     def _commit(self, table: str, fmt: str, schema: T.StructType, segments: Sequence[str], expected: int) -> int:
         version = expected + 1
+        while True:
+            try:
+                self._write_record(table, fmt, schema, segments, version)
+                return version
+            except AnalysisException as exc:
+                if exc.getCondition() != "PATH_ALREADY_EXISTS" or self.version(table) != expected:
+                    raise  # someone else has committed this version
+            version += 1  # a commit that was interrupted left an empty folder behind
+
+    def _write_record(self, table: str, fmt: str, schema: T.StructType, segments: Sequence[str], version: int) -> None:
         record = {
             "version": version,
             "table": table,
@@ -79,7 +90,6 @@ class TableStore:
         entry = self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1)
         # errorifexists: a concurrent commit of the same version fails instead of overwriting.
         entry.write.mode("errorifexists").json(f"{self._log_dir(table)}/v={version:012d}")
-        return version
 
     def _write_segment(self, table: str, df: DataFrame, fmt: str) -> str:
         path = f"{self._table_dir(table)}/seg-{uuid.uuid4().hex}"

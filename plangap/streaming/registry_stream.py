@@ -71,4 +71,4 @@ def ingest_registry_pages(
 
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     """The committed records of the sink (the sink's own log decides what is committed)."""
-    return spark.read.parquet(sink)
+    return spark.read.schema(schemas.P2_MAPPED).parquet(sink)
