@@ -72,8 +72,9 @@ def write_archive(pages: DataFrame, id_col: str, url_col: str, html_col: str, pa
     # Only rows whose id is a response's bring their payload along.
     chosen = responses.select(F.col("response").alias("_id"), F.col("payload_key").alias("_key"))
     stored = pages.select(F.col(id_col).alias("_id"), payload.alias("payload")).join(chosen, "_id")
-    stored = stored.where(F.sha2("payload", 256) == F.col("_key")).select(F.col("_key").alias("payload_key"), "payload")
-    stored.dropDuplicates(["payload_key"]).write.parquet(f"{path}/payloads")
+    # Repeated rows share id and key, and already lie together after the join by id.
+    stored = stored.where(F.sha2("payload", 256) == F.col("_key")).dropDuplicates(["_id", "_key"])
+    stored.select(F.col("_key").alias("payload_key"), "payload").write.parquet(f"{path}/payloads")
 
 
 def _field(header: Column, name: str) -> Column:
