@@ -1,7 +1,7 @@
 """A content-addressed web archive in WARC terms.
 
-The archive is two tables.  ``payloads`` stores each distinct payload once under
-its SHA-256; ``headers`` keeps the exact header block of every record with the key
+The archive is two tables.  ``payloads`` stores each distinct payload once,
+deflated, under its SHA-256; ``headers`` keeps the exact header block of every record with the key
 of its payload.  Of the records with equal payloads, the one with the largest id
 is the response and the others are revisits that refer to it.  Reading joins the
 tables again and checks every payload against its key.
@@ -9,8 +9,10 @@ tables again and checks every payload against its key.
 
 from __future__ import annotations
 
+import zlib
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,16 @@ RECORD_URN = "urn:record:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+@F.arrow_udf("binary")
+def deflated(payloads: pa.Array) -> pa.Array:
+    return pa.array([None if p is None else zlib.compress(p, 4) for p in payloads.to_pylist()], pa.binary())
+
+
+@F.arrow_udf("binary")
+def inflated(payloads: pa.Array) -> pa.Array:
+    return pa.array([None if p is None else zlib.decompress(p) for p in payloads.to_pylist()], pa.binary())
+
+
 def base32_sha1(payload: Column) -> Column:
     """SHA-1 of a binary column in upper-case base32 (32 characters, no padding)."""
     # Five hexadecimal digits are 20 bits, hence four base32 digits.
@@ -70,11 +82,11 @@ def write_archive(pages: DataFrame, id_col: str, url_col: str, html_col: str, pa
     )
     records.select(F.col("id").alias("record_id"), header.cast("binary").alias("header"), "payload_key").write.parquet(f"{path}/headers")
     # Only rows whose id is a response's bring their payload along.
-    chosen = responses.select(F.col("response").alias("_id"), F.col("payload_key").alias("_key"))
-    stored = pages.select(F.col(id_col).alias("_id"), payload.alias("payload")).join(chosen, "_id")
-    # Repeated rows share id and key, and already lie together after the join by id.
-    stored = stored.where(F.sha2("payload", 256) == F.col("_key")).dropDuplicates(["_id", "_key"])
-    stored.select(F.col("_key").alias("payload_key"), "payload").write.parquet(f"{path}/payloads")
+    chosen = responses.select(F.col("response").alias("_id"), "payload_key")
+    stored = pages.select(F.col(id_col).alias("_id"), F.sha2(payload, 256).alias("payload_key"), deflated(payload).alias("payload"))
+    # Repeated rows share id and key, and already lie together after the join.
+    stored = stored.join(chosen, ["_id", "payload_key"]).dropDuplicates(["_id", "payload_key"])
+    stored.select("payload_key", "payload").write.parquet(f"{path}/payloads")
 
 
 def _field(header: Column, name: str) -> Column:
@@ -88,7 +100,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     A payload that no longer matches its key fails the read.  ``record`` is the
     record as it stands in a WARC file: header block, content and two line ends.
     """
-    stored = spark.read.parquet(f"{path}/payloads")
+    stored = spark.read.parquet(f"{path}/payloads").withColumn("payload", inflated("payload"))
     intact = F.when(F.sha2("payload", 256) == F.col("payload_key"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), "payload_key")).cast("binary")
     )
