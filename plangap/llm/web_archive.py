@@ -15,17 +15,18 @@ from datetime import datetime, timezone
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RECORD_URN = "urn:record:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def deflated(payloads: pa.Array) -> pa.Array:
     return pa.array([None if p is None else zlib.compress(p, 4) for p in payloads.to_pylist()], pa.binary())
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def inflated(payloads: pa.Array) -> pa.Array:
     return pa.array([None if p is None else zlib.decompress(p) for p in payloads.to_pylist()], pa.binary())
 
