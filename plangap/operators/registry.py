@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plangap.config import P2_MAPPED_COLUMNS
 from plangap.functions import clean_id, normalize_name, to_flag, to_year
+from plangap.operators.near_names import near_keys
 from plangap.operators.ordering import latest_per_key
 
 SALT_BUCKETS = 4096
@@ -171,3 +172,18 @@ def facility_name_keys(gas: DataFrame, flat: DataFrame) -> DataFrame:
     """Every distinct facility name over both sources (null once) with its name key."""
     names = gas.select("facility_name").unionByName(flat.select("facility_name")).distinct()
     return names.select("facility_name", normalize_name("facility_name").alias("name_key"))
+
+
+def match_candidates(dim: DataFrame, matched: DataFrame, edits: int = 2) -> DataFrame:
+    """Facilities without a registry record beside unmatched registry IDs with nearly the same name.
+
+    Each pair has its smallest distance over all names of that registry ID.
+    """
+    with_record = matched_only(matched).select("facility_id").distinct()
+    facilities = dim.join(with_record, "facility_id", "left_anti").select("facility_id", normalize_name("facility_name").alias("key")).where("key != ''")
+    unmatched = matched.where(F.col("facility_id").isNull() & F.col("npri_id").isNotNull())
+    records = unmatched.select("npri_id", normalize_name("facility_name").alias("key")).where("key != ''").distinct()
+    near = near_keys(facilities, records, edits)
+    pairs = near.join(facilities.withColumnRenamed("key", "left_key"), "left_key").join(records.withColumnRenamed("key", "right_key"), "right_key")
+    best = pairs.groupBy("facility_id", "npri_id", F.col("left_key").alias("facility_name_key")).agg(F.min(F.struct("distance", "right_key")).alias("_best"))
+    return best.select(F.col("facility_id").cast("int").alias("facility_id"), "npri_id", "facility_name_key", F.col("_best.right_key").alias("registry_name_key"), "_best.distance")

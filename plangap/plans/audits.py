@@ -27,12 +27,12 @@ def stored_table_checks(stages: Stages) -> dict:
     return {
         "dim_facility": (stages.dim, "facility_id", NOT_NULL["dim_facility"]),
         "fact_emissions_by_gas": (
-            identity.gas_fact_rows_wide(stages.gas, stages.dim),
+            stages.gas_wide,
             None,
             NOT_NULL["fact_emissions_by_gas"],
         ),
         "fact_emissions_by_source": (
-            identity.source_fact_rows_wide(stages.source, stages.dim),
+            stages.source_wide,
             None,
             NOT_NULL["fact_emissions_by_source"],
         ),
@@ -66,10 +66,14 @@ def constraint_violations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The cleaning run's counts."""
+    """The cleaning run's counts, printed too."""
     s = Stages(spark, input_dir)
     rejects = identity.source_rejects(s.source, s.dim)
-    return quality.cleaning_audit(s.dim, s.gas_facts, s.source_facts, rejects, s.flat, s.dedup, s.gas)
+    # The gas fact has a row for each reported gas, whatever its facility's key.
+    counts = quality.cleaning_audit(s.dim, s.gas_measures, s.source_facts, rejects, s.flat, s.dedup, s.gas)
+    row = counts.first()
+    print("Cleaning counts:", row.asDict())
+    return spark.createDataFrame([row], counts.schema)
 
 
 def identity_fragmentation(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap import schemas
-from plangap.config import GAS_REQUIRED_COLUMNS, SOURCE_REQUIRED_COLUMNS
+from plangap.config import DIM_FACILITY, FACT_GAS, FACT_SOURCE, GAS_REQUIRED_COLUMNS, SOURCE_REQUIRED_COLUMNS
 from plangap.functions import clean_id
 from plangap.operators import cleaning, identity
 from plangap.plans.stages import Stages
@@ -33,14 +33,21 @@ def unpivot_gas_measures(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.unpivot_gases(Stages(spark, input_dir).gas)
 
 
+def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` written as ``table`` of a fresh store and read back."""
+    store = TableStore(spark, new_work_dir(spark, "clean"))
+    store.replace(table, rows)
+    return store.read(table)
+
+
 def gas_fact_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The emissions-by-gas fact."""
-    return Stages(spark, input_dir).gas_facts
+    """The stored emissions-by-gas fact."""
+    return _stored(spark, FACT_GAS, Stages(spark, input_dir).gas_facts)
 
 
 def facility_dimension(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One row per facility with its newest attributes and a dense key."""
-    return Stages(spark, input_dir).dim
+    """The stored dimension: one row per facility with its newest attributes and a dense key."""
+    return _stored(spark, DIM_FACILITY, Stages(spark, input_dir).dim)
 
 
 def latest_facility_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -72,8 +79,8 @@ def source_category_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def source_fact_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The emissions-by-source fact."""
-    return Stages(spark, input_dir).source_facts
+    """The stored emissions-by-source fact."""
+    return _stored(spark, FACT_SOURCE, Stages(spark, input_dir).source_facts)
 
 
 def source_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -102,7 +109,7 @@ def append_gas_facts(spark: SparkSession, input_dir: str) -> DataFrame:
 def clean_emissions(stages: Stages, store: TableStore) -> DataFrame:
     """The cleaning job: validate both files, then write the dimension and both facts.
 
-    Returns the written tables' row counts.
+    Prints the written tables' row counts, which it returns, and what it dropped.
     """
     cleaning.require_columns(stages.gas, GAS_REQUIRED_COLUMNS, "gas_reports")
     cleaning.require_columns(stages.source, SOURCE_REQUIRED_COLUMNS, "source_reports")
@@ -119,6 +126,9 @@ def clean_emissions(stages: Stages, store: TableStore) -> DataFrame:
             F.lit(name).alias("table_name"), "row_count"
         )
         counts = part if counts is None else counts.unionByName(part)
+    counts.show()
+    print("Source rows dropped:")
+    identity.source_rejects(stages.source, store.read(DIM_FACILITY)).groupBy("reason").count().show()
     return counts
 
 

@@ -9,8 +9,8 @@ from plangap.config import P2_DOCUMENTS, P2_MAPPED_COLUMNS, RAW_P2_COLUMNS
 from plangap.operators import cleaning, registry
 from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
-from plangap.sources.readers import read_documents, read_raw_csv, read_text_csv
-from plangap.sources.sinks import write_csv, write_documents
+from plangap.sources.readers import read_raw_csv, read_text_csv
+from plangap.sources.sinks import write_csv
 from plangap.sources.store import TableStore
 
 
@@ -102,7 +102,7 @@ def raw_p2_file_roundtrip(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_text_csv(spark, path, RAW_P2_COLUMNS)
 
 
-def write_p2_documents(records: DataFrame, path: str) -> DataFrame:
-    """Write documents to a new folder and read them back with the fixed schema."""
-    write_documents(records, path)
-    return read_documents(records.sparkSession, path)
+def registry_match_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Near-miss names of facilities without a registry record."""
+    s = Stages(spark, input_dir)
+    return registry.match_candidates(s.dim, s.matched)

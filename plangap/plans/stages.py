@@ -16,8 +16,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plangap import schemas
 from plangap.functions import normalize_name
 from plangap.operators import identity, reconcile, registry, reporting, trend
+from plangap.operators.cleaning import conform
 from plangap.sources.readers import read_input, read_registry_pages
 
 
@@ -38,6 +40,14 @@ class Stages:
         self.blank_as = blank_as
         self.key_by_name = key_by_name
 
+    def use(self, **tables: DataFrame) -> Stages:
+        """Take ``tables``, named as the properties, instead of computing them.
+
+        Call it before reading anything that is built from them.
+        """
+        self.__dict__.update(tables)
+        return self
+
     # Landed inputs -----------------------------------------------------
     @cached_property
     def gas(self) -> DataFrame:
@@ -68,9 +78,13 @@ class Stages:
     def dim(self) -> DataFrame:
         return identity.facility_dimension(self.gas)
 
+    @cached_property
+    def gas_wide(self) -> DataFrame:
+        return identity.gas_fact_rows_wide(self.gas, self.dim)
+
     @cached_property
     def gas_facts(self) -> DataFrame:
-        return identity.gas_fact_rows(self.gas, self.dim)
+        return conform(self.gas_wide, schemas.FACT_GAS)
 
     @cached_property
     def gas_measures(self) -> DataFrame:
@@ -78,9 +92,13 @@ class Stages:
         rows = identity.gas_measure_rows(self.gas)
         return rows.select("ghgrp_id", F.col("year").cast("smallint").alias("year"), "gas_type", F.col("quantity_co2e_tonnes").cast("decimal(18,2)").alias("quantity_co2e_tonnes"))
 
+    @cached_property
+    def source_wide(self) -> DataFrame:
+        return identity.source_fact_rows_wide(self.source, self.dim)
+
     @cached_property
     def source_facts(self) -> DataFrame:
-        return identity.source_fact_rows(self.source, self.dim)
+        return conform(self.source_wide, schemas.FACT_SOURCE)
 
     # Registry ----------------------------------------------------------
     @cached_property
