@@ -9,32 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plangap import schemas
+from plangap.sources.store import TableStore
 
 
-def read_input(
-    spark: SparkSession, input_dir: str, name: str, columns: Sequence[str] | None = None, spread: bool = False
-) -> DataFrame:
-    """Read the landed table ``name`` (``<input_dir>/<name>.parquet``), optionally projected.
-
-    With ``spread`` a table that arrives in fewer splits than the cluster has
-    cores is spread round-robin, so per-row parsing runs in parallel.
-    """
+def read_input(spark: SparkSession, input_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read the landed table ``name`` (``<input_dir>/<name>.parquet``), optionally projected."""
     df = spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
-    if columns:
-        df = df.select(*columns)
-    return spread_rows(df) if spread else df
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
-
-    Large inputs already arrive in many splits and are returned unchanged, so
-    this never adds a shuffle where the scan is parallel.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
-    return df
+    return df.select(*columns) if columns else df
 
 
 def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -95,28 +76,12 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.P2_RECORD).json(path)
 
 
-# The job that writes each clean table, named when a reader finds it missing.
-CLEAN_TABLE_WRITERS = {
-    "dim_facility": "the emissions cleaning job",
-    "fact_emissions_by_gas": "the emissions cleaning job",
-    "fact_emissions_by_source": "the emissions cleaning job",
-    "p2_records": "the registry cleaning job",
-}
-
-
-def read_clean(spark: SparkSession, clean_dir: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a clean table written by an earlier step (Parquet folder ``<clean_dir>/<table>``).
+def read_clean(spark: SparkSession, clean_dir: str, table: str) -> DataFrame:
+    """Read a table that the emissions cleaning job stored under ``clean_dir``.
 
-    A missing table raises ``FileNotFoundError`` naming the step that writes it.
+    A missing table raises ``FileNotFoundError`` naming that job.
     """
-    path = f"{clean_dir.rstrip('/')}/{table}"
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        df = reader.parquet(path)
-        df.schema  # resolves the path now, so a missing table fails here
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            step = CLEAN_TABLE_WRITERS.get(table, "the step that writes it")
-            raise FileNotFoundError(f"clean table {table!r} not found at {path}; run {step} first") from exc
-        raise
+    store = TableStore(spark, clean_dir)
+    if not store.exists(table):
+        raise FileNotFoundError(f"no clean table {table!r} in {clean_dir}; run the emissions cleaning job first")
+    return store.read(table)

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from plangap.config import DIM_FACILITY, FACT_ENRICHED, FACT_GAS, FACT_SOURCE, P2_DOCUMENTS
-from plangap.plans import jobs
+from plangap.plans import emissions, jobs
+from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
 from plangap.sources.readers import read_clean, read_input
 from plangap.sources.store import TableStore
@@ -69,3 +70,10 @@ def test_missing_clean_table_names_the_step(spark):
     with pytest.raises(FileNotFoundError) as err:
         read_clean(spark, new_work_dir(spark, "no-clean"), "dim_facility")
     assert "emissions cleaning job" in str(err.value)
+
+
+def test_clean_tables_are_readable(spark, conforming_inputs):
+    folder = new_work_dir(spark, "clean")
+    counts = emissions.clean_emissions(Stages(spark, conforming_inputs), TableStore(spark, folder)).collect()
+    assert len(counts) == 3
+    assert {r.table_name: r.row_count for r in counts} == {r.table_name: read_clean(spark, folder, r.table_name).count() for r in counts}
