@@ -30,9 +30,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, input_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs, "doc_id", "text")
-    return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, that with the smallest id."""
+    return near_duplicates.drop_near_duplicates(docs, "doc_id", "text")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

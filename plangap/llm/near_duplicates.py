@@ -159,3 +159,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str, text_col: str, shingle:
     smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
     named = members.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with exactly one row of each group of near duplicates: that with the smallest id.
+
+    A row without an id stays only if no row of its group has one.  Rows that share
+    an id are told apart by their texts, and of wholly equal ones a single row stays.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.withColumn("_copy_key", key)
+    groups = near_duplicate_groups(keyed, "_copy_key", text_col, shingle, max_bits)
+    copies = groups.where(F.col("_copy_key") != F.col("component_id")).select("_copy_key")
+    return keyed.join(copies, "_copy_key", "left_anti").dropDuplicates(["_copy_key"]).select(*docs.columns)

@@ -87,6 +87,18 @@ def test_near_duplicates(spark, docs):
     assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in out} == brute.near_duplicates(many)
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(4)
+    text = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(40))
+    a, b, c = text(), text(), text()
+    rows = [(5, a), (3, a), (3, b), (None, b), (None, c), (None, c), (7, None), (8, ""), (9, text())] + [(3, a)] * 4
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, id string").repartition(5)
+    kept = near_duplicates.drop_near_duplicates(table, "doc_id", "text")
+    assert kept.columns == table.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(3, a), (3, b), (None, c), (7, None), rows[8]], key=str)
+    assert near_duplicates.drop_near_duplicates(table.limit(0), "doc_id", "text").count() == 0
+
+
 def test_trie_links_find_all_pairs_within_budget(spark):
     rng = random.Random(5)
     centres = [rng.getrandbits(64) for _ in range(40)]
