@@ -208,14 +208,6 @@ def order_report(rows: DataFrame, partition_by: list[str] | None = None, name: s
     return ordered_position(rows, REPORT_ORDER, partition_by=partition_by or [], name=name)
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Concatenate frames by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def top_emitters_report(gap: DataFrame, requests: DataFrame) -> DataFrame:
     """Report rows per request: top-tier facilities in the requested provinces, numbered
     by province, CO2e descending, name and facility_id.

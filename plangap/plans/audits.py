@@ -91,11 +91,16 @@ def conflicting_registry_flags(spark: SparkSession, input_dir: str) -> DataFrame
     return quality.conflicting_registry_flags(Stages(spark, input_dir).dedup)
 
 
+def _by_facility_id(rows: DataFrame, stages: Stages) -> DataFrame:
+    """Rows already reduced per ``ghgrp_id``, which gives way to ``facility_id``."""
+    others = [c for c in rows.columns if c != "ghgrp_id"]
+    return identity.attach_facility_id(rows, stages.dim).select("facility_id", *others)
+
+
 def name_variants_per_facility(spark: SparkSession, input_dir: str) -> DataFrame:
     """Name spellings and name keys per facility."""
     s = Stages(spark, input_dir)
-    keyed = identity.attach_facility_id(s.gas.select("ghgrp_id", "facility_name"), s.dim)
-    return quality.name_variants_per_facility(keyed)
+    return _by_facility_id(quality.name_variants_per_facility(s.gas), s)
 
 
 def _headline_row(stages: Stages, identity_key: str) -> DataFrame:
@@ -153,11 +158,11 @@ def facility_name_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each facility's reported names with the years they were used."""
     s = Stages(spark, input_dir)
     rows = cleaning.parse_gas_identity(s.gas).select("ghgrp_id", "facility_name", "year")
-    return quality.facility_name_history(identity.attach_facility_id(rows, s.dim).drop("ghgrp_id"))
+    return _by_facility_id(quality.facility_name_history(rows), s)
 
 
 def facility_attribute_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Years in which each facility's reported province or sector changed."""
     s = Stages(spark, input_dir)
     rows = cleaning.parse_gas_identity(s.gas).where(F.col("year").isNotNull())
-    return quality.facility_attribute_changes(identity.attach_facility_id(rows, s.dim).drop("ghgrp_id"))
+    return _by_facility_id(quality.facility_attribute_changes(rows), s)
