@@ -9,7 +9,9 @@ is trained on the small labelled table below and becomes a column expression.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -23,14 +25,16 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split()
 )
 CONTAINERS = frozenset("article main nav aside header footer form div section ul ol dl table details dialog figure menu".split())
-FURNITURE_TAGS = frozenset("nav aside footer form dialog menu".split())
+FURNITURE_TAGS = frozenset("nav aside footer dialog menu".split())
 # Words in class, id or role that name page furniture.
 FURNITURE_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion menu nav navbar navigation
-    breadcrumb breadcrumbs sidebar widget footer masthead comment comments reply replies respond disqus cookie cookies consent
+    breadcrumb breadcrumbs sidebar widget header footer masthead cookie cookies consent
     notice notices alert gdpr popup modal newsletter subscribe share sharing social related recommended login signup search
     toolbar copyright disclaimer pagination pager contentinfo complementary dialog form""".split()
 )
+# Words that name comment sections, whose articles are never those of the page.
+COMMENT_NAMES = frozenset("comment comments reply replies respond disqus".split())
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article")
 # Blocks labelled by hand: the features above in order, then 1 for main text.
@@ -56,13 +60,25 @@ LABELLED = [
 ]
 
 
+class _Part(NamedTuple):
+    """What a container says of the text in it."""
+
+    tag: str = ""
+    furniture: bool = False
+    named: frozenset[int] = frozenset()  # the elements around it that are named like furniture
+    article: int | None = None  # 0 in <main>, else the number of the outermost article
+
+
 class _Blocks(HTMLParser):
-    """Collects ``(text, words, linked words, in furniture, in article)`` per block."""
+    """Collects ``(text, words, linked words, part)`` per block."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.blocks: list[tuple[str, int, int, _Part]] = []
+        self.open: list[_Part] = [_Part()]
+        self.named = 0
+        self.articles: list[frozenset[int]] = [frozenset()]
+        self.wrappers: frozenset[int] = frozenset()
         self.hidden: list[str] = []
         self.text: list[str] = []
         self.linked = 0
@@ -71,10 +87,46 @@ class _Blocks(HTMLParser):
     def end_block(self):
         words = "".join(self.text).split()
         if words:
-            furniture, article = self.open[-1][1:] if self.open else (False, False)
-            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), furniture, article))
+            self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), self.open[-1]))
         self.text, self.linked = [], 0
 
+    def begin_part(self, tag, attrs):
+        _, furniture, named, article = self.open[-1]
+        if tag == "main":
+            # No furniture holds the main part of a page, whatever the elements around it are called.
+            self.wrappers |= named
+            self.open.append(_Part(tag, article=article or 0))
+            return
+        names = {n for k, v in attrs if k in ("class", "id", "role") for n in re.split(r"[^a-z]+", (v or "").lower())}
+        if article is not None:
+            # The header of an article holds its title; any other is page furniture.
+            names.discard("header")
+        furniture = furniture or tag in FURNITURE_TAGS or (tag == "header" and article is None) or bool(names & COMMENT_NAMES)
+        # A form may hold a whole page, too.
+        if tag == "form" or names & FURNITURE_NAMES:
+            self.named += 1
+            named |= {self.named}
+        if tag == "article" and not article:
+            article = len(self.articles)
+            self.articles.append(named)
+        self.open.append(_Part(tag, furniture, named, article))
+
+    def in_furniture(self, part: _Part) -> bool:
+        return part.furniture or not part.named <= self.wrappers
+
+    def find_wrappers(self):
+        """Names do not make furniture of the elements around the page's main article:
+        the longest one, if it is longer than all text outside furniture."""
+        plain, lengths = 0, Counter()
+        for _, n, linked, part in self.blocks:
+            if not self.in_furniture(part):
+                plain += n - linked
+            elif part.article and not part.furniture and part.named == self.articles[part.article]:
+                lengths[part.article] += n - linked
+        for article, length in lengths.most_common(1):
+            if length > plain:
+                self.wrappers |= self.articles[article]
+
     def handle_starttag(self, tag, attrs):
         if self.hidden:
             if tag == self.hidden[-1]:
@@ -94,12 +146,7 @@ class _Blocks(HTMLParser):
         self.end_block()
         self.link = False
         if tag in CONTAINERS:
-            furniture, article = self.open[-1][1:] if self.open else (False, False)
-            names = {n for k, v in attrs if k in ("class", "id", "role") for n in re.split(r"[^a-z]+", (v or "").lower())}
-            # The header of an article holds its title; any other is page furniture.
-            header = not article and (tag == "header" or "header" in names)
-            furniture = furniture or header or tag in FURNITURE_TAGS or bool(names & FURNITURE_NAMES)
-            self.open.append((tag, furniture, article or tag in ("article", "main")))
+            self.begin_part(tag, attrs)
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID or tag not in UNSEEN:
@@ -117,8 +164,8 @@ class _Blocks(HTMLParser):
         if tag in INLINE:
             return
         self.end_block()
-        if any(tag == t for t, _, _ in self.open):
-            while self.open.pop()[0] != tag:
+        if any(tag == part.tag for part in self.open):
+            while self.open.pop().tag != tag:
                 pass
 
     def handle_data(self, data):
@@ -134,10 +181,11 @@ def blocks_of(html: str) -> list[dict]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    own = [(n, linked / n) for _, n, linked, _, _ in parser.blocks]
+    parser.find_wrappers()
+    own = [(n, linked / n) for _, n, linked, _ in parser.blocks]
     around = [(0, 0.0), *own, (0, 0.0)]
     return [
-        {"text": b[0], **dict(zip(FEATURES, (*around[i + 1], *around[i], *around[i + 2], float(b[3]), float(b[4]))))}
+        {"text": b[0], **dict(zip(FEATURES, (*around[i + 1], *around[i], *around[i + 2], float(parser.in_furniture(b[3])), float(b[3].article is not None))))}
         for i, b in enumerate(parser.blocks)
     ]
 

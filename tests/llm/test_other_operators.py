@@ -91,6 +91,12 @@ PAGES = {
     "": "",
     "<article><p>cut off &am": "cut off &am",
     "<nav>only menu</nav>": "",
+    # Elements around the main part that are named after something else they hold.
+    f"<div class='content-sidebar-wrap'><article class='post social'><h1>Title</h1><p>{LONG}</p><div class=share>Share</div></article><div class=sidebar>{LONG}</div>"
+    f"<section id=comments><article><p>{LONG * 2}</p></article></section></div>": f"Title\n{LONG.strip()}",
+    f"<form id=page><div class='has-sidebar'><main class='with-banner'><p>{LONG}</p><div class=related>{LONG}</div></main></div></form>": LONG.strip(),
+    f"<div id='search-results'><article><p>{LONG}</p></article><article><p>Second one.</p></article></div>": f"{LONG.strip()}\nSecond one.",
+    f"<div><p>{LONG * 2}</p><p>{LONG * 2}</p></div><div class=sidebar><article><p>{LONG}</p></article></div>": f"{(LONG * 2).strip()}\n{(LONG * 2).strip()}",
 }
 
 
