@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -19,12 +20,14 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-UNSEEN = frozenset("head script style noscript template textarea select button iframe object svg math canvas audio video".split())
+UNSEEN = frozenset("title script style noscript template textarea select button iframe object svg math canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split()
 )
 CONTAINERS = frozenset("article main nav aside header footer form div section ul ol dl table details dialog figure menu".split())
+# Tags that end an unseen element which is never closed.
+BREAKS = CONTAINERS | frozenset("body p pre blockquote address center hr h1 h2 h3 h4 h5 h6 li dt dd caption tr td th".split())
 FURNITURE_TAGS = frozenset("nav aside footer dialog menu".split())
 # Words in class, id or role that name page furniture.
 FURNITURE_NAMES = frozenset(
@@ -69,17 +72,80 @@ class _Part(NamedTuple):
     article: int | None = None  # 0 in <main>, else the number of the outermost article
 
 
-class _Blocks(HTMLParser):
-    """Collects ``(text, words, linked words, part)`` per block."""
+class _Events(HTMLParser):
+    """Collects the tags and texts of a page in order, and where unseen elements end.
+
+    A head needs no end: what is unseen in it is so by itself, and anything else
+    belongs to the body.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.events: list[tuple[str, str, list | None]] = []
+        self.open: list[tuple[str, int]] = []
+        self.count: Counter[str] = Counter()
+        # The event after an unseen element, by its first one: at its end tag, or where an element around it ends.
+        self.closed: dict[int, int] = {}
+        self.unclosed: dict[int, int] = {}
+
+    def leave(self, ends: dict[int, int], end: int):
+        tag, begin = self.open.pop()
+        self.count[tag] -= 1
+        if tag in UNSEEN:
+            ends[begin] = end
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in VOID:
+            self.open.append((tag, len(self.events)))
+            self.count[tag] += 1
+        self.events.append(("start", tag, attrs))
+
+    def handle_startendtag(self, tag, attrs):
+        if tag in VOID or tag not in UNSEEN:
+            self.handle_starttag(tag, attrs)
+            if tag not in VOID:
+                self.handle_endtag(tag)
+
+    def handle_endtag(self, tag):
+        if self.count[tag]:
+            while self.open[-1][0] != tag:
+                self.leave(self.unclosed, len(self.events))
+            self.leave(self.closed, len(self.events) + 1)
+        self.events.append(("end", tag, None))
+
+    def handle_data(self, data):
+        self.events.append(("text", data, None))
+
+    def close(self):
+        super().close()
+        while self.open:
+            self.leave(self.unclosed, len(self.events))
+
+    def seen(self) -> Iterator[tuple[str, str, list | None]]:
+        """All events outside unseen elements; one that is never closed ends at the next block."""
+        at = until = 0
+        while at < len(self.events):
+            kind, value, _ = self.events[at]
+            if at in self.closed:
+                at = self.closed[at]
+                continue
+            if kind == "start" and value in BREAKS:
+                until = at
+            until = max(until, self.unclosed.get(at, 0))
+            if at >= until:
+                yield self.events[at]
+            at += 1
+
+
+class _Blocks:
+    """Collects ``(text, words, linked words, part)`` per block."""
+
+    def __init__(self):
         self.blocks: list[tuple[str, int, int, _Part]] = []
         self.open: list[_Part] = [_Part()]
         self.named = 0
         self.articles: list[frozenset[int]] = [frozenset()]
         self.wrappers: frozenset[int] = frozenset()
-        self.hidden: list[str] = []
         self.text: list[str] = []
         self.linked = 0
         self.link = False
@@ -127,16 +193,23 @@ class _Blocks(HTMLParser):
             if length > plain:
                 self.wrappers |= self.articles[article]
 
-    def handle_starttag(self, tag, attrs):
-        if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.append(tag)
-            elif tag == "body" and self.hidden[0] == "head":
-                self.hidden.clear()
-            return
-        if tag in UNSEEN:
-            self.hidden.append(tag)
-            return
+    def read(self, html: str):
+        page = _Events()
+        page.feed(html)
+        page.close()
+        for kind, value, attrs in page.seen():
+            if kind == "start":
+                self.start(value, attrs)
+            elif kind == "end":
+                self.end(value)
+            else:
+                self.text.append(value)
+                if self.link:
+                    self.linked += len(value.split())
+        self.end_block()
+        self.find_wrappers()
+
+    def start(self, tag, attrs):
         if tag == "a":
             self.link = True
         if tag == "br":
@@ -148,45 +221,26 @@ class _Blocks(HTMLParser):
         if tag in CONTAINERS:
             self.begin_part(tag, attrs)
 
-    def handle_startendtag(self, tag, attrs):
-        if tag in VOID or tag not in UNSEEN:
-            self.handle_starttag(tag, attrs)
-            if tag not in VOID:
-                self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.pop()
-            return
+    def end(self, tag):
         if tag == "a":
             self.link = False
-        if tag in INLINE:
+        if tag in INLINE or tag in UNSEEN:
             return
         self.end_block()
         if any(tag == part.tag for part in self.open):
             while self.open.pop().tag != tag:
                 pass
 
-    def handle_data(self, data):
-        if not self.hidden:
-            self.text.append(data)
-            if self.link:
-                self.linked += len(data.split())
-
 
 def blocks_of(html: str) -> list[dict]:
     """The text blocks of a page in order, each with its ``text`` and ``FEATURES``."""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    parser.find_wrappers()
-    own = [(n, linked / n) for _, n, linked, _ in parser.blocks]
+    page = _Blocks()
+    page.read(html)
+    own = [(n, linked / n) for _, n, linked, _ in page.blocks]
     around = [(0, 0.0), *own, (0, 0.0)]
     return [
-        {"text": b[0], **dict(zip(FEATURES, (*around[i + 1], *around[i], *around[i + 2], float(parser.in_furniture(b[3])), float(b[3].article is not None))))}
-        for i, b in enumerate(parser.blocks)
+        {"text": b[0], **dict(zip(FEATURES, (*around[i + 1], *around[i], *around[i + 2], float(page.in_furniture(b[3])), float(b[3].article is not None))))}
+        for i, b in enumerate(page.blocks)
     ]
 
 

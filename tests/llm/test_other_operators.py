@@ -97,6 +97,10 @@ PAGES = {
     f"<form id=page><div class='has-sidebar'><main class='with-banner'><p>{LONG}</p><div class=related>{LONG}</div></main></div></form>": LONG.strip(),
     f"<div id='search-results'><article><p>{LONG}</p></article><article><p>Second one.</p></article></div>": f"{LONG.strip()}\nSecond one.",
     f"<div><p>{LONG * 2}</p><p>{LONG * 2}</p></div><div class=sidebar><article><p>{LONG}</p></article></div>": f"{(LONG * 2).strip()}\n{(LONG * 2).strip()}",
+    # Unseen elements that are never closed, a head without end and body tags, and closed ones that hold blocks.
+    f"<html><head><title>T</title><meta charset=utf-8><style>p {{}}</style><article><p>{LONG}</p></article>": LONG.strip(),
+    **{f"<div><{tag}>Unseen</div><article><p>{LONG}</p><{tag}>Unseen<p>After {tag}.</p></article>": f"{LONG.strip()}\nAfter {tag}." for tag in ("button", "select", "object", "svg", "template")},
+    f"<article><p>{LONG}</p><button>Unseen<template><p>Unseen</p></template><p>Seen.</p><template><article><p>{LONG}</p></article></template></article>": f"{LONG.strip()}\nSeen.",
 }
 
 
