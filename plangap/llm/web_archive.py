@@ -46,7 +46,7 @@ def _lines(*fields: tuple[str, Column]) -> Column:
 def write_archive(pages: DataFrame, id_col: str, url_col: str, html_col: str, path: str, written_at: datetime | None = None) -> None:
     """Write one record per row of ``pages`` into a new archive folder ``path``.
 
-    A null text is an empty payload, a null URL leaves its field out, and line
+    A null text is an empty payload, a null id or URL leaves its field out, and line
     ends in a URL are percent-encoded.  Rows that repeat both id and payload are
     records of their own, each of them a response; the payload is still stored once.
     """
@@ -82,9 +82,10 @@ def write_archive(pages: DataFrame, id_col: str, url_col: str, html_col: str, pa
         F.lit("\r\n"),
     )
     records.select(F.col("id").alias("record_id"), header.cast("binary").alias("header"), "payload_key").write.parquet(f"{path}/headers")
-    # Only rows whose id is a response's bring their payload along.
-    chosen = responses.select(F.col("response").alias("_id"), "payload_key")
-    stored = pages.select(F.col(id_col).alias("_id"), F.sha2(payload, 256).alias("payload_key"), deflated(payload).alias("payload"))
+    # Only rows whose id is a response's bring their payload along.  Ids are matched by
+    # hash, which a null has too; where two ids share one, their payloads are equal.
+    chosen = responses.select(F.xxhash64("response").alias("_id"), "payload_key")
+    stored = pages.select(F.xxhash64(id_col).alias("_id"), F.sha2(payload, 256).alias("payload_key"), deflated(payload).alias("payload"))
     # Repeated rows share id and key, and already lie together after the join.
     stored = stored.join(chosen, ["_id", "payload_key"]).dropDuplicates(["_id", "payload_key"])
     stored.select("payload_key", "payload").write.parquet(f"{path}/payloads")

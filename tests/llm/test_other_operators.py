@@ -54,6 +54,16 @@ def test_archive_round_trip(spark):
     assert spark.read.parquet(f"{path}/payloads").count() == 3
 
 
+def test_archive_keeps_pages_without_an_id(spark):
+    pages = [(None, "a", "own"), (None, "b", "twice"), (None, "c", "twice"), (None, "d", "shared"), (1, "e", "shared"), (None, "f", None)]
+    path = new_work_dir(spark, "archive-test")
+    web_archive.write_archive(spark.createDataFrame(pages, "page_id bigint, url string, html string"), "page_id", "url", "html", path)
+    out = web_archive.read_archive(spark, path).collect()
+    assert sorted((r.url, r.record_id, bytes(r.payload).decode()) for r in out) == [(u, i, h or "") for i, u, h in pages]
+    assert {r.url: r.refers_to for r in out if r.record_type == "revisit"} == {"d": "1"}
+    assert spark.read.parquet(f"{path}/payloads").count() == 4
+
+
 def exact(rows: dict, query: int, k: int) -> list:
     cosine = lambda a, b: sum(x * y for x, y in zip(a, b)) / math.sqrt(sum(x * x for x in a) * sum(y * y for y in b))
     return sorted((-round(cosine(v, rows[query]), 12), i) for i, v in rows.items() if i != query)[:k]
