@@ -5,12 +5,15 @@ in order and posted, with the place it gives them, in the inverted file of each.
 A query walks the files of its own pivots, adds up how far the places differ
 (Spearman's footrule) and compares the closest share of the vectors exactly.
 
-Rows are dealt into blocks with files of their own; each block of queries meets
+Vectors are searched among those of their own length, which has its own pivots.
+Its rows are dealt into blocks with files of their own; each block of queries meets
 each block of rows once.  Equal vectors in a block are indexed once.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -59,36 +62,39 @@ def nearest(
     block_rows: int = 1 << 14,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` (cosine): the ``k`` nearest
-    found for each row of ``queries``, itself excluded; ties go to the smaller id.
+    of its length found for each row of ``queries``, itself excluded; ties go to the
+    smaller id.
 
     ``queries`` has the columns of ``vectors``.  The pivots are the ``n_pivots``
-    vectors with the smallest hash of their id.  In each block the ``share`` of
+    vectors of each length with the smallest hash of their id.  In each block the ``share`` of
     distinct vectors that the footrule ranks first, ties included, is compared
-    exactly.  Null and zero vectors, those holding null or non-finite numbers, and
-    those not as long as most take no part.  ``block_rows`` rows or queries are
+    exactly.  Null and zero vectors and those holding null or non-finite numbers
+    take no part.  ``block_rows`` rows or queries are
     held by a task at a time.
     """
 
     def usable(df: DataFrame) -> DataFrame:
         finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
         rows = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where(F.col("id").isNotNull())
-        return rows.where(F.forall("v", finite) & F.exists("v", lambda x: x != 0))
+        return rows.where(F.forall("v", finite) & F.exists("v", lambda x: x != 0)).withColumn("width", F.size("v"))
 
     rows, asked = usable(vectors), usable(queries)
-    sizes = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").collect()
+    count = lambda df: {r["width"]: r["count"] for r in df.groupBy("width").count().collect()}
+    n_rows, n_asked = count(rows), count(asked)
+    widths = sorted(n_rows.keys() & n_asked.keys())
     result = "query_id bigint, vec_id bigint, score double"
-    if not sizes:
+    if not widths:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    width, total = sizes[0]["n"], sizes[0]["count"]
-    rows, asked = rows.where(F.size("v") == width), asked.where(F.size("v") == width)
-    chosen = rows.orderBy(F.xxhash64("id"), "id").limit(n_pivots).collect()
-    pivots = np.array([r["v"] for r in chosen])
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
-    prefix = min(prefix, len(pivots))
-
-    deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    row_blocks, query_blocks = total // block_rows + 1, asked.count() // block_rows + 1
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    rows, asked = rows.where(F.col("width").isin(widths)), asked.where(F.col("width").isin(widths))
+    by_hash = Window.partitionBy("width").orderBy(F.xxhash64("id"), "id")
+    chosen = rows.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= n_pivots).orderBy("width", "place").collect()
+    pivots = {width: np.array([r["v"] for r in of_width]) for width, of_width in groupby(chosen, lambda r: r["width"])}
+    pivots = {width: p / np.linalg.norm(p, axis=1, keepdims=True) for width, p in pivots.items()}
+
+    deal = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    blocks = lambda counts: F.create_map(*[F.lit(x) for w in widths for x in (w, counts[w] // block_rows + 1)])[F.col("width")]
+    row_blocks, query_blocks = blocks(n_rows), blocks(n_asked)
+    spread = lambda n: F.explode(F.sequence(F.lit(0), (n - 1).cast("int")))
     left = rows.withColumn("rows", deal(row_blocks)).withColumn("queries", spread(query_blocks))
     right = asked.withColumn("queries", deal(query_blocks)).withColumn("rows", spread(row_blocks))
 
@@ -96,19 +102,21 @@ def nearest(
         flat = table.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False)
         ids = table.column("id").to_numpy()
         order = np.argsort(ids, kind="stable")
-        return ids[order], flat.reshape(-1, width)[order]
+        return ids[order], flat.reshape(len(ids), -1)[order]
 
-    def search(block: pa.Table, questions: pa.Table) -> pa.Table:
+    def search(key: tuple[pa.Scalar, ...], block: pa.Table, questions: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, ...]] = []
         if block.num_rows and questions.num_rows:
             ids, all_rows = matrix(block)
+            own_pivots = pivots[key[0].as_py()]
+            places = min(prefix, len(own_pivots))
             distinct, inverse = np.unique(all_rows, axis=0, return_inverse=True)
             members = np.argsort(inverse.ravel(), kind="stable")  # ascending ids inside each distinct vector
             begins = np.searchsorted(inverse.ravel()[members], np.arange(len(distinct) + 1))
-            files = PivotFiles(permutations(distinct, pivots, prefix), len(pivots))
+            files = PivotFiles(permutations(distinct, own_pivots, places), len(own_pivots))
             reranked = min(len(distinct), max(int(np.ceil(share * len(distinct))), 50))
             query_ids, query_rows = matrix(questions)
-            for query_id, query, order in zip(query_ids, query_rows, permutations(query_rows, pivots, prefix)):
+            for query_id, query, order in zip(query_ids, query_rows, permutations(query_rows, own_pivots, places)):
                 far = files.footrule(order)
                 near = np.flatnonzero(far <= np.partition(far, reranked - 1)[reranked - 1])
                 score = cosine(distinct[near], query)
@@ -124,7 +132,7 @@ def nearest(
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
-    keys = ("rows", "queries")
+    keys = ("width", "rows", "queries")
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, result)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

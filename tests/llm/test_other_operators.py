@@ -84,6 +84,16 @@ def test_vector_search_recall_and_ties(spark):
     assert copies == [(1, 7), (2, 2001), (3, 2002), (4, 2003), (5, 2004)]
 
 
+def test_vectors_are_searched_among_those_of_their_length(spark):
+    rng = np.random.default_rng(5)
+    good = {i: rng.normal(size=(16, 3, 1)[i % 3]).tolist() for i in range(150)} | {500 + i: rng.normal(size=16).tolist() for i in range(80)} | {999: [1.0] * 7}
+    table = spark.createDataFrame(list(good.items()), "vec_id bigint, v array<double>")
+    out = vector_search.nearest(table, "vec_id", "v", table.where("vec_id < 30 or vec_id = 999"), share=1.0, block_rows=40).collect()
+    for query in [*range(30), 999]:
+        alike = {i: v for i, v in good.items() if len(v) == len(good[query])}
+        assert [r.vec_id for r in sorted(out, key=lambda r: r.rank) if r.query_id == query] == [i for _, i in exact(alike, query, 5)]
+
+
 def test_vector_search_of_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0])], "vec_id bigint, v array<double>")
     out = vector_search.nearest(table, "vec_id", "v", table.where("vec_id = 0")).collect()
