@@ -4,6 +4,7 @@ import csv
 import io
 import os
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -57,6 +58,16 @@ def test_landing_names_the_file_and_all_missing_columns(spark):
     assert not os.path.exists(path)
 
 
+def test_landing_lists_all_files_with_missing_columns(spark):
+    path = new_work_dir(spark, "landed")
+    short = _file([], [c for c in exports.LANDED_COLUMNS if c != "npri_id"])
+    with pytest.raises(ValueError, match="files: 25, all listed in ") as error:
+        exports.land_exports(_files(spark, [(1, f"{i}.csv", short) for i in range(25)]), HEADERS, path)
+    listed = spark.read.parquet(re.search(r"listed in (\S+)\): ", str(error.value)).group(1)).collect()
+    assert sorted((r.file_name, r.missing) for r in listed) == sorted((f"{i}.csv", ["npri_id"]) for i in range(25))
+    assert not os.path.exists(path)
+
+
 def test_landing_agrees_with_a_plain_reader(spark, sf_small):
     headers = {r.header: r.column_name for r in read_input(spark, sf_small, "export_headers").collect()}
     want = []
