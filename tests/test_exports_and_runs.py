@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plangap.config import FACT_ENRICHED
 from plangap.operators import exports as ops
 from plangap.operators.near_names import near_keys
-from plangap.plans import dashboards, exports, jobs
+from plangap.plans import dashboards, exports, jobs, trends
 from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
 from plangap.sources.readers import read_input
@@ -139,6 +139,16 @@ def test_dashboard_answers_from_the_published_table(spark, sf_small):
     assert not [f for f in published.gap.inputFiles() if "gas_reports" in f]
 
 
+def test_reconciling_stores_every_facility_with_a_low_baseline(spark, capsys):
+    store = TableStore(spark, new_work_dir(spark, "reconcile"))
+    flag = F.when(F.col("id") < 250, "low_base").alias("trend_baseline_flag")
+    texts = [F.lit("x").alias(c) for c in ("facility_name", "province")]
+    numbers = [F.lit(n).alias(c) for c, n in (("latest_year_co2e_tonnes", 2e5), ("three_year_emissions_trend_pct", 900.0), ("has_p2_plan", 0))]
+    trends.reconcile(Stages(spark, "unused").use(enriched=spark.range(300).select(F.col("id").alias("facility_id"), flag, *texts, *numbers)), store)
+    assert f"250, all in table low_base_facilities of {store.root}" in capsys.readouterr().out
+    assert sorted(r.facility_id for r in store.read("low_base_facilities").collect()) == list(range(250))
+
+
 def test_loads_build_on_staged_tables(spark, sf_small):
     stages = jobs.stage_once(Stages(spark, sf_small), TableStore(spark, new_work_dir(spark, "staged")))
     for rows in (stages.enriched, stages.gas_facts, stages.source_facts, stages.p2):
