@@ -12,12 +12,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plangap.llm import decontamination, html_text, language_id, line_dedup, near_duplicates, pieces, sharding, substring_dedup, vector_search, web_archive
+from plangap.llm import (
+    decontamination,
+    fill_in_middle,
+    html_text,
+    language_id,
+    line_dedup,
+    near_duplicates,
+    pieces,
+    sharding,
+    substring_dedup,
+    token_alignment,
+    url_reputation,
+    vector_search,
+    web_archive,
+)
+from plangap.llm.url_reputation import ALLOW, BLOCK, Rule
 from plangap.session import new_work_dir
 from plangap.sources.readers import read_input
 
 SHARDS = 24
-PIECE_MODEL = "piece_bpe_32k.model"
+PIECE_MODEL, BYTE_MODEL = "piece_bpe_32k.model", "byte_bpe_50k.json"
+URL_RULES = [Rule(ALLOW, "com"), Rule(BLOCK, "example.com", "/en/"), Rule(ALLOW, "www.example.com", "/en/"), Rule(BLOCK, "net", "/es/"), Rule(BLOCK, "net", "/fr/")]
+# Under these names each further label is a site of its own.
+SHARED_NAMES = ["example.com", "example.net", "example.org"]
 
 
 def _digest(text: Column) -> Column:
@@ -130,3 +148,48 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     pages = read_input(spark, input_dir, "pages", ["page_id", "url", "html"])
     texts = pages.select("page_id", "url", html_text.main_text(spark, F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def _letters(text: Column) -> Column:
+    """A hash of the letters of a text; null if it has none."""
+    letters = F.regexp_replace(text, r"\P{L}+", "")
+    return F.when(letters != "", F.xxhash64(letters))
+
+
+def _page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled pages by host, and how many are bad: toxic or of low quality.
+
+    Labels are given for documents.  A page has the label of the document whose letters
+    are those of its article, without heading, tags and character references."""
+    article = F.regexp_extract("html", r"(?s)<article>(?:<h1>.*?</h1>)?(.*?)</article>", 1)
+    counted = pages.select(url_reputation.host_of(F.col("url")).alias("host"), _letters(F.regexp_replace(article, r"<[^>]*>|&\w+;", "")).alias("key")).groupBy("host", "key").count()
+    bad = F.greatest(F.coalesce("toxic", F.lit(0)), 1 - F.coalesce("quality", F.lit(1)))
+    labelled = docs.select("doc_id", _letters(F.col("text")).alias("key")).where("key is not null").join(labels, "doc_id").groupBy("key").agg(F.max(bad).alias("bad"))
+    return counted.join(labelled, "key").select("host", F.col("count").alias("n"), (F.col("count") * F.col("bad")).alias("bad"))
+
+
+def page_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each page may be used, by rules for its URL or the reputation of its host."""
+    pages = read_input(spark, input_dir, "pages", ["page_id", "url", "html"])
+    outcomes = _page_outcomes(pages, read_input(spark, input_dir, "documents", ["doc_id", "text"]), read_input(spark, input_dir, "labels", ["doc_id", "quality", "toxic"]))
+    return url_reputation.judge_urls(pages, "page_id", "url", outcomes, URL_RULES, SHARED_NAMES)
+
+
+def aligned_tokens(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, BYTE_MODEL), encoding="utf-8") as a, open(os.path.join(folder, PIECE_MODEL), "rb") as b:
+        vocabularies = a.read(), b.read()
+    docs = read_input(spark, input_dir, "documents", ["doc_id", "text"])
+    return token_alignment.align_tokens(docs, "doc_id", "text", *vocabularies)
+
+
+def middle_filled_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document prepared for fill-in-the-middle training, with the digest of the
+    result and of the text restored from it."""
+    docs = read_input(spark, input_dir, "documents", ["doc_id", "text"])
+    made = docs.select("doc_id", fill_in_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", _digest(F.col("output")).alias("output_sha256"), _digest(restored).alias("restored_sha256")
+    )
