@@ -35,9 +35,7 @@ def unpivot_gas_measures(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     """``rows`` written as ``table`` of a fresh store and read back."""
-    store = TableStore(spark, new_work_dir(spark, "clean"))
-    store.replace(table, rows)
-    return store.read(table)
+    return TableStore(spark, new_work_dir(spark, "clean")).write(table, rows)
 
 
 def gas_fact_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -89,10 +87,10 @@ def source_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
     return identity.source_rejects(s.source, s.dim)
 
 
-def append_facts(store: TableStore, table: str, facts: DataFrame) -> int:
+def append_facts(store: TableStore, table: str, facts: DataFrame) -> None:
     """Append facts to a stored table with row IDs past the stored maximum."""
     current = store.read(table).agg(F.max("row_id")).first()[0]
-    return store.append(table, identity.assign_row_id(facts, current))
+    store.append(table, identity.assign_row_id(facts, current))
 
 
 def append_gas_facts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -100,7 +98,7 @@ def append_gas_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     appended to a fresh stored table; returns the stored table."""
     facts = Stages(spark, input_dir).gas_facts
     store = TableStore(spark, new_work_dir(spark, "append-gas-facts"))
-    store.reset("fact_emissions_by_gas", schemas.FACT_GAS_STORED)
+    store.create("fact_emissions_by_gas", schemas.FACT_GAS_STORED)
     append_facts(store, "fact_emissions_by_gas", facts)
     append_facts(store, "fact_emissions_by_gas", facts)
     return store.read("fact_emissions_by_gas")
@@ -118,13 +116,9 @@ def clean_emissions(stages: Stages, store: TableStore) -> DataFrame:
         "fact_emissions_by_gas": stages.gas_facts,
         "fact_emissions_by_source": stages.source_facts,
     }
-    for name, df in written.items():
-        store.replace(name, df)
     counts = None
-    for name in written:
-        part = store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
+    for name, df in written.items():
+        part = store.write(name, df).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     counts.show()
     print("Source rows dropped:")

@@ -9,9 +9,9 @@ from plangap.config import P2_DOCUMENTS, P2_MAPPED_COLUMNS, RAW_P2_COLUMNS
 from plangap.operators import cleaning, registry
 from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
-from plangap.sources.readers import read_raw_csv, read_text_csv
-from plangap.sources.sinks import write_csv
-from plangap.sources.store import TableStore
+from plangap.sources.readers import read_documents, read_raw_csv, read_text_csv
+from plangap.sources.sinks import write_csv, write_documents
+from plangap.sources.store import TableStore, new_run, publish
 
 
 def flatten_registry_pages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -83,16 +83,22 @@ def registry_match_ties(spark: SparkSession, input_dir: str) -> DataFrame:
     return registry.match_ties(Stages(spark, input_dir).dim)
 
 
-def replace_documents(store: TableStore, records: DataFrame) -> DataFrame:
-    """Replace the P2 document set with ``records`` (explicit nulls) and read it back."""
-    store.replace(P2_DOCUMENTS, records, fmt="json")
-    return store.read(P2_DOCUMENTS)
+def store_documents(store: TableStore, records: DataFrame) -> DataFrame:
+    """Write ``records`` as the run's P2 documents (explicit nulls) and read them back."""
+    return read_documents(store.spark, write_documents(records, store.path(P2_DOCUMENTS)))
+
+
+def replace_documents(spark: SparkSession, root: str, records: DataFrame) -> DataFrame:
+    """Make ``records`` the current P2 documents under ``root`` and read them back."""
+    store = TableStore(spark, new_run(root))
+    documents = store_documents(store, records)
+    publish(spark, root, store.root)
+    return documents
 
 
 def registry_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Clean P2 records written as flat typed documents and read back."""
-    store = TableStore(spark, new_work_dir(spark, "p2-documents"))
-    return replace_documents(store, Stages(spark, input_dir).p2)
+    return replace_documents(spark, new_work_dir(spark, "p2-documents"), Stages(spark, input_dir).p2)
 
 
 def raw_p2_file_roundtrip(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,147 +1,97 @@
-"""A reporting store of typed tables with atomic append and replace.
-
-Parquet folders enforce no keys and an overwrite is not atomic, so each table
-is kept as a list of immutable *segments* (one Spark write each) plus a log of
-committed versions.  A version is one small JSON record, written by Spark into
-its own ``_log/v=<n>`` folder, naming the segments that make up the table.
-
-* ``append`` writes a new segment, then commits a version listing the old
-  segments plus the new one.  A failed write commits nothing, so the stored
-  rows stay as they were.
-* ``replace`` commits a version listing only the new segment.
-* ``reset`` commits an empty version carrying the table's schema.
-
-Readers only see committed versions, so they get either the old or the new
-complete table.  Nothing is ever deleted: old segments stay on disk until an
-operator prunes them.
+"""Stored tables of a run, and the record that publishes the run.
+
+A run writes its tables as plain Parquet folders into a folder of its own.  When all are
+complete, one small record under the common root makes the run current.  Readers look the
+current run up first, so they see all tables of the old run or all of the new one, and a
+run that stops part-way is never seen.  Nothing is deleted: earlier runs stay until
+somebody prunes them.  One job publishes under a root at a time.
 """
 
 from __future__ import annotations
 
-import json
+import datetime as _dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType(
+RUN = T.StructType(
     [
-        T.StructField("version", T.LongType()),
-        T.StructField("table", T.StringType()),
-        T.StructField("fmt", T.StringType()),
-        T.StructField("schema", T.StringType()),
-        T.StructField("segments", T.ArrayType(T.StringType())),
+        T.StructField("run_no", T.IntegerType()),
+        T.StructField("release", T.IntegerType()),
+        T.StructField("run_root", T.StringType()),
+        T.StructField("published_at", T.TimestampType()),
+        T.StructField("row_counts", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
 
 class TableStore:
-    """Versioned tables under ``root``; ``fmt`` is ``parquet`` or ``json`` per table."""
+    """Typed tables in one folder, each written by one job."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _table_dir(self, table: str) -> str:
+    def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _log_dir(self, table: str) -> str:
-        return f"{self._table_dir(table)}/_log"
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as a new table and return the stored rows."""
+        df.write.mode("errorifexists").parquet(self.path(table))
+        return self.read(table)
 
-    def _head(self, table: str) -> dict | None:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log_dir(table))
-            rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return rows[0].asDict() if rows else None
+    def create(self, table: str, schema: T.StructType) -> DataFrame:
+        """Store an empty table."""
+        return self.write(table, self.spark.createDataFrame([], schema))
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows of the table's own types; if that fails, the stored rows stay as they were."""
+        stored = self.read(table).schema
+        have = {f.name: f.dataType.simpleString() for f in df.schema}
+        wrong = [f"{f.name} ({f.dataType.simpleString()} expected, got {have.get(f.name)})" for f in stored if have.get(f.name) != f.dataType.simpleString()]
+        if wrong:
+            raise ValueError(f"cannot append to {table}: " + ", ".join(wrong))
+        df.select(*stored.names).write.mode("append").parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
-        return self._head(table) is not None
-
-    def version(self, table: str) -> int:
-        head = self._head(table)
-        return -1 if head is None else int(head["version"])
-
-    def _commit(self, table: str, fmt: str, schema: T.StructType, segments: Sequence[str], expected: int) -> int:
-        version = expected + 1
-        while True:
-            try:
-                self._write_record(table, fmt, schema, segments, version)
-                return version
-            except AnalysisException as exc:
-                if exc.getCondition() != "PATH_ALREADY_EXISTS" or self.version(table) != expected:
-                    raise  # someone else has committed this version
-            version += 1  # a commit that was interrupted left an empty folder behind
-
-    def _write_record(self, table: str, fmt: str, schema: T.StructType, segments: Sequence[str], version: int) -> None:
-        record = {
-            "version": version,
-            "table": table,
-            "fmt": fmt,
-            "schema": schema.json(),
-            "segments": list(segments),
-        }
-        entry = self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1)
-        # errorifexists: a concurrent commit of the same version fails instead of overwriting.
-        entry.write.mode("errorifexists").json(f"{self._log_dir(table)}/v={version:012d}")
-
-    def _write_segment(self, table: str, df: DataFrame, fmt: str) -> str:
-        path = f"{self._table_dir(table)}/seg-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if fmt == "json":
-            writer.option("ignoreNullFields", False).json(path)
-        else:
-            writer.parquet(path)
-        return path
-
-    def reset(self, table: str, schema: T.StructType, fmt: str = "parquet") -> int:
-        """Commit an empty version of ``table`` with ``schema``."""
-        return self._commit(table, fmt, schema, [], self.version(table))
-
-    def append(self, table: str, df: DataFrame) -> int:
-        """Append ``df`` as a new segment; the table must exist and schemas must agree."""
-        head = self._head(table)
-        if head is None:
-            raise ValueError(f"table {table!r} does not exist in {self.root}; reset it first")
-        schema = T.StructType.fromJson(json.loads(head["schema"]))
-        _check_schema(table, schema, df.schema)
-        segment = self._write_segment(table, df.select(*schema.names), head["fmt"])
-        return self._commit(table, head["fmt"], schema, list(head["segments"]) + [segment], int(head["version"]))
-
-    def replace(self, table: str, df: DataFrame, fmt: str = "parquet") -> int:
-        """Replace every row of ``table`` with ``df`` in one commit."""
-        expected = self.version(table)
-        segment = self._write_segment(table, df, fmt)
-        return self._commit(table, fmt, df.schema, [segment], expected)
+        return _found(lambda: self.read(table)) is not None
 
     def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows at its newest committed version."""
-        head = self._head(table)
-        if head is None:
-            raise ValueError(f"table {table!r} does not exist in {self.root}")
-        schema = T.StructType.fromJson(json.loads(head["schema"]))
-        segments = list(head["segments"])
-        if not segments:
-            df = self.spark.createDataFrame([], schema)
-        elif head["fmt"] == "json":
-            df = self.spark.read.schema(schema).json(segments)
-        else:
-            df = self.spark.read.schema(schema).parquet(*segments)
+        df = self.spark.read.parquet(self.path(table))
         return df.select(*columns) if columns else df
 
 
-def _check_schema(table: str, stored: T.StructType, incoming: T.StructType) -> None:
-    have = {f.name: f.dataType for f in incoming.fields}
-    problems = [
-        f"{f.name} ({f.dataType.simpleString()} expected, got {have[f.name].simpleString() if f.name in have else 'none'})"
-        for f in stored.fields
-        if have.get(f.name) != f.dataType
-    ]
-    if problems:
-        raise ValueError(f"cannot append to {table}: " + ", ".join(problems))
+def _found(read) -> DataFrame | None:
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def new_run(root: str) -> str:
+    """The folder for a run under ``root``, which nobody reads before it is published."""
+    return f"{root.rstrip('/')}/run-{uuid.uuid4().hex}"
+
+
+def published_runs(spark: SparkSession, root: str) -> DataFrame:
+    """All runs published under ``root``, numbered in order."""
+    found = _found(lambda: spark.read.schema(RUN).json(f"{root.rstrip('/')}/published"))
+    return spark.createDataFrame([], RUN) if found is None else found
+
+
+def current_run(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest run published under ``root``, if any."""
+    return published_runs(spark, root).agg(F.max_by("run_root", "run_no").alias("run_root")).first().run_root
+
+
+def publish(spark: SparkSession, root: str, run_root: str, release: int | None = None, row_counts: Mapping[str, int] | None = None) -> None:
+    """Make a complete run the current one by adding its record, a single small file."""
+    run_no = (published_runs(spark, root).agg(F.max("run_no")).first()[0] or 0) + 1
+    record = (run_no, release, run_root, _dt.datetime.now(_dt.timezone.utc), dict(row_counts or {}))
+    spark.createDataFrame([record], RUN).coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/published")

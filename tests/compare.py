@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from functools import lru_cache
 from decimal import Decimal
 
 import duckdb
@@ -11,21 +12,18 @@ import duckdb
 TABLES = ["gas_reports", "source_reports", "registry_pages", "dashboard_selections", "report_requests"]
 
 
-def duck_rows(input_dir: str, sql: str, attempts: int = 2) -> tuple[list[str], list[tuple]]:
-    for attempt in range(attempts):
-        con = duckdb.connect()
-        try:
-            for t in TABLES:
-                con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{input_dir}/{t}.parquet')")
-            cur = con.execute(sql)
-            return [d[0] for d in cur.description], cur.fetchall()
-        except duckdb.InternalException:
-            # An internal DuckDB error is retried once on a fresh connection.
-            if attempt + 1 == attempts:
-                raise
-        finally:
-            con.close()
-    raise AssertionError("unreachable")
+@lru_cache(maxsize=2)
+def _loaded(input_dir: str) -> duckdb.DuckDBPyConnection:
+    """The landed tables, copied: long queries on views of Parquet files can fail inside DuckDB."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{input_dir}/{t}.parquet')")
+    return con
+
+
+def duck_rows(input_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = _loaded(input_dir).execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
 def _norm(v):

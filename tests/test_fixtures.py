@@ -282,9 +282,8 @@ def test_measures_replace_slicer_filters(spark, enriched):
         ],
         "selection_id bigint, provinces array<string>, sectors array<string>, tiers array<string>, plan_flags array<int>",
     )
-    count = {r.selection_id: r.total_facilities for r in dashboard.kpi_total_facilities(gap, selections).collect()}
-    total = {r.selection_id: r.total_co2e for r in dashboard.kpi_total_co2e(gap, selections).collect()}
-    pct = {r.selection_id: r.pct_top_without_plan for r in dashboard.kpi_pct_top_without_plan(gap, selections).collect()}
+    cards = dashboard.kpi_cards(gap, selections).collect()
+    count, total, pct = ({r.selection_id: r[c] for r in cards} for c in ("total_facilities", "total_co2e", "pct_top_without_plan"))
     assert count == {1: 8, 2: 3, 3: 2, 4: 1, 5: 2, 6: 6, 7: None}
     assert total == {1: D("625999.99"), 2: D("250000.00"), 3: D("41000.00"), 4: D("25000.00"), 5: D("175000.00"), 6: D("450999.99"), 7: None}
     assert pct[1] == pytest.approx(2 / 3) and pct[2] == 0.5 and pct[3] is None and pct[4] == pytest.approx(2 / 3)

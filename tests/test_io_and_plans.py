@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
 from plangap.sources.readers import read_input, read_text_csv
 from plangap.sources.sinks import write_csv
-from plangap.sources.store import TableStore
+from plangap.sources.store import TableStore, current_run
 from plangap.streaming.registry_stream import ingest_registry_pages, read_ingested
 
 
@@ -29,9 +30,9 @@ def test_csv_round_trip_keeps_text(spark):
     assert back == sorted([("a,b", 'say "hi"', "line1\nline2"), ("  padded  ", None, None), ("plain", "x", "y")])
 
 
-def test_store_append_replace_and_failed_append(spark):
+def test_store_append_and_failed_append(spark):
     store = TableStore(spark, new_work_dir(spark, "store-test"))
-    store.reset("t", schemas.FACT_GAS_STORED)
+    store.create("t", schemas.FACT_GAS_STORED)
     assert store.read("t").count() == 0
     facts = spark.createDataFrame([(1, 2020, "CO2", 1.0, 1.0)], "facility_id int, year smallint, gas_type string, quantity_tonnes double, quantity_co2e_tonnes double")
     from plangap.operators.cleaning import conform
@@ -47,8 +48,8 @@ def test_store_append_replace_and_failed_append(spark):
     with pytest.raises(Exception):
         emissions.append_facts(store, "t", failing)
     assert store.read("t").count() == 2
-    store.replace("t", store.read("t").limit(1))
-    assert store.read("t").count() == 1
+    with pytest.raises(AnalysisException):
+        store.write("t", typed)  # a stored table is never overwritten
 
 
 def test_stream_restart_gives_the_batch_result(spark, sf_small):
@@ -243,12 +244,11 @@ def test_document_set_replacement_keeps_explicit_nulls(spark):
 
     from plangap.plans.registry import replace_documents
 
-    store = TableStore(spark, new_work_dir(spark, "docs-test"))
+    root = new_work_dir(spark, "docs-test")
     docs = spark.createDataFrame([(None, 5, 2020, True, False), (3, None, None, False, True)], schemas.P2_RECORD)
-    back = replace_documents(store, docs)
+    back = replace_documents(spark, root, docs)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
-    head = store._head("p2_documents")
-    text = "".join(open(f).read() for seg in head["segments"] for f in glob.glob(f"{seg}/part-*"))
+    text = "".join(open(f).read() for f in glob.glob(f"{current_run(spark, root)}/p2_documents/part-*"))
     assert '"facility_id":null' in text and '"npri_id":null' in text
-    empty = replace_documents(store, spark.createDataFrame([], schemas.P2_RECORD))
+    empty = replace_documents(spark, root, spark.createDataFrame([], schemas.P2_RECORD))
     assert empty.count() == 0 and empty.schema == schemas.P2_RECORD

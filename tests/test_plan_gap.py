@@ -9,7 +9,7 @@ from plangap import schemas
 from plangap.operators import identity, reporting
 from plangap.plans import registry, streams
 from plangap.session import new_work_dir, shared_root
-from plangap.sources.store import TableStore
+from plangap.sources.store import TableStore, current_run, new_run, publish, published_runs
 
 
 def test_breakdown_levels_and_null_groups(spark):
@@ -55,17 +55,16 @@ def test_null_source_ids_belong_to_the_null_facility(spark):
     assert [r.ghgrp_id for r in identity.source_rejects(source, dim).collect()] == ["G9"]
 
 
-def test_store_recovers_from_an_interrupted_commit(spark):
-    store = TableStore(spark, new_work_dir(spark, "store"))
-    rows = spark.range(3)
-    store.replace("t", rows)
-    # What a stopped commit leaves: the next version's folder without a record.
-    spark.createDataFrame([], schemas.P2_MAPPED).write.json(f"{store.root}/t/_log/v={1:012d}")
-    store.append("t", rows)
-    store.append("t", rows)
-    assert store.read("t").count() == 9
-    store.replace("t", rows)
-    assert store.read("t").count() == 3
+def test_only_published_runs_are_seen(spark):
+    root = new_work_dir(spark, "runs")
+    assert current_run(spark, root) is None and published_runs(spark, root).count() == 0
+    for rows in (3, 5):
+        store = TableStore(spark, new_run(root))
+        store.write("t", spark.range(rows))
+        publish(spark, root, store.root, row_counts={"t": rows})
+    TableStore(spark, new_run(root)).write("t", spark.range(9))  # stops before it is published
+    assert TableStore(spark, current_run(spark, root)).read("t").count() == 5
+    assert [(r.run_no, r.row_counts) for r in published_runs(spark, root).orderBy("run_no").collect()] == [(1, {"t": 3}), (2, {"t": 5})]
 
 
 def page(i: int, names: list[str]):

@@ -7,8 +7,8 @@ from plangap.config import DIM_FACILITY, FACT_ENRICHED, FACT_GAS, FACT_SOURCE, P
 from plangap.plans import emissions, jobs
 from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
-from plangap.sources.readers import read_clean, read_input
-from plangap.sources.store import TableStore
+from plangap.sources.readers import read_clean, read_documents, read_input
+from plangap.sources.store import TableStore, current_run
 
 TABLES = ["gas_reports", "source_reports", "registry_pages", "dashboard_selections", "report_requests"]
 
@@ -26,13 +26,13 @@ def conforming_inputs(spark, sf_small):
 
 
 def _tables(spark, root):
-    run = jobs.current_run(spark, root)
+    run = current_run(spark, root)
     store = TableStore(spark, f"{run}/store")
     return run, {
         DIM_FACILITY: store.read(DIM_FACILITY),
         FACT_GAS: store.read(FACT_GAS).drop("row_id"),
         FACT_SOURCE: store.read(FACT_SOURCE).drop("row_id"),
-        P2_DOCUMENTS: store.read(P2_DOCUMENTS),
+        P2_DOCUMENTS: read_documents(spark, store.path(P2_DOCUMENTS)),
         FACT_ENRICHED: store.read(FACT_ENRICHED).drop("load_timestamp"),
     }
 
@@ -48,7 +48,7 @@ def test_refresh_refuses_data_that_breaks_constraints(spark, sf_mid):
         pytest.skip("these tables carry no rows that break the store's rules")
     with pytest.raises(jobs.DataQualityError):
         jobs.full_refresh(spark, sf_mid, root)
-    assert jobs.current_run(spark, root) is None
+    assert current_run(spark, root) is None
 
 
 def test_rerun_gives_the_same_tables(spark, conforming_inputs):
