@@ -24,8 +24,12 @@ def flatten_registry(pages: DataFrame) -> DataFrame:
 
     An absent ``province``, ``naics`` or ``reportType`` object gives nulls.
     """
-    rec = pages.select(F.explode("data").alias("r"))
-    return rec.select(
+    return pages.select(F.explode("data").alias("r")).select(*_record_fields())
+
+
+def _record_fields() -> list[Column]:
+    """The flat columns of a record ``r``."""
+    return [
         F.col("r.npriID").alias("npri_id"),
         F.col("r.ghgrpID").alias("ghgrp_id"),
         F.col("r.year").alias("year"),
@@ -38,7 +42,25 @@ def flatten_registry(pages: DataFrame) -> DataFrame:
         F.col("r.reportType.en").alias("report_type"),
         F.col("r.hasP2Plan").alias("has_p2_plan"),
         F.col("r.hasP2Activity").alias("has_p2_activity"),
-    )
+    ]
+
+
+def fetched_records(pages: DataFrame) -> DataFrame:
+    """The mapped fields of every record, with the page and the place it was fetched from."""
+    records = pages.select("fetched_at", "page_id", F.posexplode("data").alias("place", "r"))
+    return records.select("fetched_at", "page_id", "place", *_record_fields()).select(*P2_MAPPED_COLUMNS, "fetched_at", "page_id", "place")
+
+
+def current_records(fetched: DataFrame) -> DataFrame:
+    """The last fetched version of each registry facility and year, whole.
+
+    Records without a readable registry ID or year have no versions: each stays, once
+    for the place it was fetched from."""
+    npri_id, year = clean_id("npri_id"), to_year("year")
+    known = npri_id.isNotNull() & year.isNotNull()
+    keys = {"_id": F.when(known, npri_id), "_year": F.when(known, year), "_page": F.when(~known, F.col("page_id")), "_place": F.when(~known, F.col("place"))}
+    order = [("fetched_at", True), ("page_id", True), ("place", True)]
+    return latest_per_key(fetched.withColumns(keys), list(keys), order, fetched.columns).select(*fetched.columns)
 
 
 def dedupe_registry(flat: DataFrame) -> DataFrame:

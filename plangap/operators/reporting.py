@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from plangap.config import GAS_TYPES, TIER_TOP, TOP_EMITTER_THRESHOLD
 from plangap.functions import emitter_tier, format_tonnes, pct_of, safe_ratio, yes_no
+from plangap.operators.changes import top_emitters_by_year
 from plangap.operators.joins import keyed_membership
-from plangap.operators.ordering import latest_per_key, ordered_position, small_position
+from plangap.operators.ordering import ordered_position, small_position
 
 GAP_COLUMNS = [
     "facility_id",
@@ -138,17 +139,10 @@ def plan_gap_breakdown(enriched: DataFrame, threshold: float = TOP_EMITTER_THRES
 
 def plan_gap_history(yearly: DataFrame, records: DataFrame, threshold: float = TOP_EMITTER_THRESHOLD) -> DataFrame:
     """Each reporting year's top emitters, judged by their newest registry record up to that year."""
-    top = yearly.where(F.col("total_co2e_tonnes") >= F.lit(threshold)).select("facility_id", "year")
-    known = records.where(F.col("facility_id").isNotNull() & F.col("year").isNotNull())
-    known = known.select("facility_id", F.col("year").alias("record_year"), "npri_id", "has_p2_plan")
-    earlier = top.join(known, "facility_id").where(F.col("record_year") <= F.col("year"))
-    order = [("record_year", True), ("npri_id", False), ("has_p2_plan", True)]
-    newest = latest_per_key(earlier, ["facility_id", "year"], order, ["has_p2_plan"]).withColumn("found", F.lit(True))
-    judged = top.join(newest, ["facility_id", "year"], "left")
-    counts = judged.groupBy("year").agg(
+    counts = top_emitters_by_year(yearly, records, threshold).groupBy("year").agg(
         F.count(F.lit(1)).alias("top_emitters"),
-        F.count_if(F.col("found").isNull() | (F.col("has_p2_plan") == F.lit(False))).alias("without_plan"),
-        F.count_if(F.col("found").isNull()).alias("without_record"),
+        F.count_if(~F.col("has_plan")).alias("without_plan"),
+        F.count_if(~F.col("has_record")).alias("without_record"),
     )
     return counts.select("year", "top_emitters", "without_plan", "without_record", pct_of("without_plan", "top_emitters").alias("pct_without_plan"))
 

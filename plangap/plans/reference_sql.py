@@ -687,7 +687,82 @@ FACILITY_ATTRIBUTE_CHANGES_SQL = _q(
     FROM {_ATTRIBUTE_FRAMES} WHERE previous_year IS NOT NULL AND prev_sector IS DISTINCT FROM naics_description"""
 )
 
+# The years that can be compared with the year before.
+_COMPARED = "(SELECT DISTINCT year FROM yt WHERE year - 1 IN (SELECT year FROM yt))"
+
+YEARLY_CHANGE_BY_SECTOR_SQL = _q(
+    f"""SELECT CAST(year AS SMALLINT) AS year, naics_description,
+       CAST(coalesce(sum(old), 0) AS DECIMAL(28,2)) AS previous_co2e, CAST(coalesce(sum(new), 0) AS DECIMAL(28,2)) AS co2e,
+       CAST(coalesce(sum(new) FILTER (WHERE old IS NULL), 0) AS DECIMAL(28,2)) AS started,
+       CAST(coalesce(-sum(old) FILTER (WHERE new IS NULL), 0) AS DECIMAL(28,2)) AS stopped,
+       CAST(coalesce(sum(new - old) FILTER (WHERE new > old), 0) AS DECIMAL(28,2)) AS risen,
+       CAST(coalesce(sum(new - old) FILTER (WHERE new < old), 0) AS DECIMAL(28,2)) AS fallen
+    FROM (
+      SELECT y.year, d.naics_description, a.total AS old, b.total AS new
+      FROM {_COMPARED} y CROSS JOIN dim d
+      LEFT JOIN yt a ON a.facility_id = d.facility_id AND a.year = y.year - 1
+      LEFT JOIN yt b ON b.facility_id = d.facility_id AND b.year = y.year
+      WHERE a.total IS NOT NULL OR b.total IS NOT NULL)
+    GROUP BY year, naics_description"""
+)
+
+# Facility-years of top emitters and whether their newest record up to then has a plan.
+_TOP_BY_YEAR = """(
+      SELECT facility_id, year, coalesce(has_p2_plan, false) AS has_plan FROM (
+        SELECT y.facility_id, y.year, p.has_p2_plan, row_number() OVER (PARTITION BY y.facility_id, y.year
+          ORDER BY p.year DESC NULLS LAST, p.npri_id ASC NULLS LAST, p.has_p2_plan DESC) AS rn
+        FROM yt y LEFT JOIN p2 p ON p.facility_id = y.facility_id AND p.year <= y.year
+        WHERE y.total >= 100000)
+      WHERE rn = 1)"""
+
+PLAN_GAP_MOVEMENTS_SQL = _q(
+    f"""SELECT CAST(year AS SMALLINT) AS year, CAST(facility_id AS INTEGER) AS facility_id,
+       CASE WHEN listed THEN 'joined' ELSE 'left' END AS change,
+       CASE WHEN off_total IS NULL THEN 'no report' WHEN off_total < 100000 THEN 'emissions' ELSE 'plan' END AS reason,
+       CAST(old AS DECIMAL(28,2)) AS previous_co2e, CAST(new AS DECIMAL(28,2)) AS co2e
+    FROM (
+      SELECT y.year, d.facility_id, a.total AS old, b.total AS new, q.has_plan IS NOT DISTINCT FROM false AS listed,
+             p.has_plan IS NOT DISTINCT FROM false AS was_listed,
+             CASE WHEN q.has_plan IS NOT DISTINCT FROM false THEN a.total ELSE b.total END AS off_total
+      FROM {_COMPARED} y CROSS JOIN dim d
+      LEFT JOIN yt a ON a.facility_id = d.facility_id AND a.year = y.year - 1
+      LEFT JOIN yt b ON b.facility_id = d.facility_id AND b.year = y.year
+      LEFT JOIN {_TOP_BY_YEAR} p ON p.facility_id = d.facility_id AND p.year = y.year - 1
+      LEFT JOIN {_TOP_BY_YEAR} q ON q.facility_id = d.facility_id AND q.year = y.year)
+    WHERE listed <> was_listed"""
+)
+
+PLAN_OUTCOMES_SQL = _q(
+    """, spans AS (
+      SELECT a.facility_id, a.year, a.total AS before, b.total AS after, d.naics_description,
+             (SELECT min(p.year) FROM p2 p WHERE p.facility_id = a.facility_id AND p.has_p2_plan) AS plan_year,
+             a.facility_id IN (SELECT facility_id FROM p2 WHERE has_p2_plan AND facility_id IS NOT NULL) AS planned
+      FROM yt a JOIN yt b ON b.facility_id = a.facility_id AND b.year = a.year + 3 JOIN dim d ON d.facility_id = a.facility_id
+    )
+    SELECT CAST(o.facility_id AS INTEGER) AS facility_id, CAST(any_value(o.plan_year) AS SMALLINT) AS plan_year,
+       CAST(any_value(o.before) AS DECIMAL(28,2)) AS co2e_before, CAST(any_value(o.after) AS DECIMAL(28,2)) AS co2e_after,
+       100 * CAST(any_value(o.after - o.before) AS DOUBLE) / NULLIF(CAST(any_value(o.before) AS DOUBLE), 0) AS change_pct,
+       count(s.facility_id) AS peers,
+       100 * CAST(sum(s.after - s.before) AS DOUBLE) / NULLIF(CAST(sum(s.before) AS DOUBLE), 0) AS peer_change_pct
+    FROM spans o LEFT JOIN spans s ON NOT s.planned AND s.year = o.year AND s.naics_description IS NOT DISTINCT FROM o.naics_description
+    WHERE o.plan_year = o.year GROUP BY o.facility_id"""
+)
+
+_VERSION = f"{_id('npri_id')}, {_year('year')}"
+
+MERGE_REGISTRY_FETCHES_SQL = f"""WITH versions AS (
+      SELECT r.npriID AS npri_id, r.ghgrpID AS ghgrp_id, r."year" AS year, r.facility AS facility_name, r.province.en AS province,
+             r.naics.id AS naics_code, r.hasP2Plan AS has_p2_plan, r.hasP2Activity AS has_p2_activity, fetched_at, page_id, place
+      FROM (SELECT fetched_at, page_id, unnest(data) AS r, generate_subscripts(data, 1) AS place FROM registry_pages))
+    SELECT * EXCLUDE (page_id, place, newest) FROM (
+      SELECT *, row_number() OVER (PARTITION BY {_VERSION} ORDER BY fetched_at DESC, page_id DESC, place DESC) AS newest FROM versions)
+    WHERE newest = 1 OR {_id('npri_id')} IS NULL OR {_year('year')} IS NULL"""
+
 ORACLE_SQL: dict[str, str] = {
+    "yearly_change_by_sector": YEARLY_CHANGE_BY_SECTOR_SQL,
+    "plan_gap_movements": PLAN_GAP_MOVEMENTS_SQL,
+    "plan_outcomes": PLAN_OUTCOMES_SQL,
+    "merge_registry_fetches": MERGE_REGISTRY_FETCHES_SQL,
     "facility_attribute_changes": FACILITY_ATTRIBUTE_CHANGES_SQL,
     "yearly_outliers": YEARLY_OUTLIERS_SQL,
     "headline_keyed_by_name": HEADLINE_KEYED_BY_NAME_SQL,

@@ -11,7 +11,9 @@ from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
 from plangap.sources.readers import read_documents, read_raw_csv, read_text_csv
 from plangap.sources.sinks import write_csv, write_documents
-from plangap.sources.store import TableStore, new_run, publish
+from plangap.sources.store import TableStore, current_run, new_run, publish
+
+REGISTRY_RECORDS = "registry_records"
 
 
 def flatten_registry_pages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -108,6 +110,25 @@ def raw_p2_file_roundtrip(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_text_csv(spark, path, RAW_P2_COLUMNS)
 
 
+def merge_fetches(pages: DataFrame, root: str) -> DataFrame:
+    """Fold fetched pages into the current registry records stored under ``root``.
+
+    The merged records are published as a whole; pages may come in any order and again."""
+    spark = pages.sparkSession
+    fetched, stored = registry.fetched_records(pages), current_run(spark, root)
+    if stored:
+        fetched = fetched.unionByName(TableStore(spark, stored).read(REGISTRY_RECORDS))
+    store = TableStore(spark, new_run(root))
+    merged = store.write(REGISTRY_RECORDS, registry.current_records(fetched))
+    publish(spark, root, store.root)
+    return merged.drop("page_id", "place")
+
+
+def merge_registry_fetches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The current record of each registry facility and year over all fetched pages."""
+    return merge_fetches(Stages(spark, input_dir).pages, new_work_dir(spark, "registry"))
+
+
 def registry_match_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Near-miss names of facilities without a registry record."""
     s = Stages(spark, input_dir)

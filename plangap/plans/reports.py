@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plangap.functions import run_date
-from plangap.operators import reconcile, reporting
+from plangap.operators import changes, reconcile, reporting
 from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
 from plangap.sources.readers import read_text_csv
@@ -104,6 +104,24 @@ def plan_gap_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return reporting.plan_gap_history(s.yearly, s.p2)
 
 
+def plan_gap_movements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Who joined or left the list of top emitters without a P2 plan each year, and why."""
+    s = Stages(spark, input_dir)
+    return changes.plan_gap_movements(s.yearly, s.p2)
+
+
+def plan_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Emissions after a facility's first P2 plan, beside facilities of its sector without one."""
+    s = Stages(spark, input_dir)
+    return changes.plan_outcomes(s.yearly, s.p2, s.dim)
+
+
+def yearly_change_by_sector(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What moved each sector's emissions from one year to the next."""
+    s = Stages(spark, input_dir)
+    return changes.yearly_change_by_sector(s.yearly, s.dim)
+
+
 def source_gas_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each facility-year's total by source category beside its total by gas."""
     s = Stages(spark, input_dir)
