@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,15 @@ INDEXED, HANDLED, REMEMBERED = 1 << 18, 1 << 20, 1 << 18
 DECODED = 1 << 19
 
 
+# Characters, of 21 bits each, compared as one number.
+PACKED = 3
+
+
+def _packed(characters: Sequence[np.ndarray]) -> np.ndarray:
+    first, second, third = (c.astype(np.uint64) for c in characters)
+    return first << np.uint64(42) | second << np.uint64(21) | third
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Pieces by id, with their merge ranks; ``None`` for ids that text cannot match."""
@@ -40,14 +50,23 @@ class Vocabulary:
     byte_ids: np.ndarray
 
     @cached_property
-    def matched(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, lengths and code points (0-padded, in lexical order) of the matchable pieces."""
+    def matched(self) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """Ids and lengths of the matchable pieces in lexical order, and their characters.
+
+        Characters are compared ``PACKED`` at a time.  For each such part: the rows of the
+        pieces that reach it, the part as one number, and a mask of the places it fills."""
         order = sorted((p, i) for i, p in enumerate(self.pieces) if p)
         ids, lengths = np.array([i for _, i in order]), np.array([len(p) for p, _ in order])
-        codes = np.zeros((len(order), int(lengths.max())), dtype=np.uint32)
+        width = -(-int(lengths.max()) // PACKED) * PACKED
+        codes = np.zeros((len(order), width), dtype=np.uint64)
         for row, (piece, _) in enumerate(order):
             codes[row, : len(piece)] = [ord(c) for c in piece]
-        return ids, lengths, codes
+        filled = np.where(np.arange(width) < lengths[:, None], np.uint64(0x1FFFFF), np.uint64(0))
+        parts = []
+        for begin in range(0, width, PACKED):
+            rows = np.flatnonzero(lengths > begin)
+            parts.append((rows, *(_packed(x[rows, begin : begin + PACKED].T) for x in (codes, filled))))
+        return ids, lengths, parts
 
     @cached_property
     def spelling(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,25 +106,27 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     """Positions ordered by the ``depth`` characters that follow (ties in any order)."""
-    rank = np.unique(codes, return_inverse=True)[1].astype(np.int64)
-    order, seen = np.argsort(rank), 1
-    while seen < depth:
-        ahead = np.append(rank[seen:] + 1, np.zeros(min(seen, len(rank)), np.int64))[: len(rank)]
-        key = rank * (len(rank) + 1) + ahead
+    padded = np.append(codes, np.zeros(PACKED, codes.dtype))
+    key, seen = _packed([padded[i : len(codes) + i] for i in range(PACKED)]).view(np.int64), PACKED
+    while True:
         order = np.argsort(key)
+        if seen >= depth:
+            return order
         ordered = key[order]
         rank = np.empty(len(key), dtype=np.int64)
-        rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
+        rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))[: len(key)]
+        ahead = np.append(rank[seen:] + 1, np.zeros(min(seen, len(rank)), np.int64))[: len(rank)]
+        key = rank * (len(rank) + 1) + ahead
         seen *= 2
-    return order
 
 
 def occurrences(codes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and id of every occurrence of every piece."""
-    ids, lengths, pieces = vocabulary.matched
-    depth = pieces.shape[1]
-    order = suffix_array(codes, depth)
-    padded = np.append(codes, np.zeros(depth, codes.dtype))
+    ids, lengths, parts = vocabulary.matched
+    depth = PACKED * len(parts)
+    order = suffix_array(codes, int(lengths.max()))
+    padded = np.append(codes, np.zeros(depth + PACKED, codes.dtype))
+    ahead = _packed([padded[i : len(padded) - PACKED + i] for i in range(PACKED)])
 
     def bound(after: bool) -> np.ndarray:
         """First suffix that is not before (or is after) each piece and its continuations."""
@@ -114,10 +135,10 @@ def occurrences(codes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray,
             middle = (low + high) // 2
             at = order[np.minimum(middle, len(order) - 1)]
             smaller, equal = np.zeros(len(ids), bool), np.ones(len(ids), bool)
-            for i in range(depth):
-                here, inside = padded[at + i], i < lengths
-                smaller |= equal & inside & (here < pieces[:, i])
-                equal &= ~inside | (here == pieces[:, i])
+            for i, (rows, piece, mask) in enumerate(parts):
+                here = ahead[at[rows] + PACKED * i] & mask
+                smaller[rows] |= equal[rows] & (here < piece)
+                equal[rows] &= here == piece
             right = (smaller | equal if after else smaller) & (low < high)
             low, high = np.where(right, middle + 1, low), np.where(right, high, np.minimum(middle, high))
         return low
@@ -211,7 +232,7 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.forget()
         self.learn(sorted(set().union(*split) - self.known.keys(), key=len))
-        words = np.fromiter((i for s in split for i in map(self.known.__getitem__, s)), np.int64)
+        words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
         sizes = self.sizes[words]
         starts = (np.cumsum(self.sizes) - self.sizes)[words]
         sums = np.append(0, np.cumsum(sizes))
