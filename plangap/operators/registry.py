@@ -8,7 +8,7 @@ of all hashing to one reducer; ID-matched rows skip the name join the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plangap.config import P2_MAPPED_COLUMNS
@@ -63,6 +63,19 @@ def current_records(fetched: DataFrame) -> DataFrame:
     return latest_per_key(fetched.withColumns(keys), list(keys), order, fetched.columns).select(*fetched.columns)
 
 
+def flag_corrections(fetched: DataFrame) -> DataFrame:
+    """Registry facility-years whose P2 flags a later fetch gave differently than the fetch before."""
+    ids = fetched.withColumns({"npri_id": clean_id("npri_id"), "year": to_year("year")}).where(F.col("npri_id").isNotNull() & F.col("year").isNotNull())
+    flags = ["has_p2_plan", "has_p2_activity"]
+    # What a fetch repeats on overlapping pages counts once, as it was last read.
+    once = latest_per_key(ids, ["npri_id", "year", "fetched_at"], [("page_id", True), ("place", True)], flags)
+    w = Window.partitionBy("npri_id", "year").orderBy("fetched_at")
+    before = [F.lag(c).over(w).alias(f"previous_{c}") for c in ("fetched_at", *flags)]
+    compared = once.select("npri_id", "year", "fetched_at", *flags, *before).where(F.col("previous_fetched_at").isNotNull())
+    same = F.col("previous_has_p2_plan").eqNullSafe(F.col("has_p2_plan")) & F.col("previous_has_p2_activity").eqNullSafe(F.col("has_p2_activity"))
+    return compared.where(~same)
+
+
 def dedupe_registry(flat: DataFrame) -> DataFrame:
     """Each distinct combination of the eight mapped fields once, before any parsing."""
     return flat.select(*P2_MAPPED_COLUMNS).dropDuplicates()

@@ -750,15 +750,31 @@ PLAN_OUTCOMES_SQL = _q(
 
 _VERSION = f"{_id('npri_id')}, {_year('year')}"
 
-MERGE_REGISTRY_FETCHES_SQL = f"""WITH versions AS (
+_VERSIONS = """WITH versions AS (
       SELECT r.npriID AS npri_id, r.ghgrpID AS ghgrp_id, r."year" AS year, r.facility AS facility_name, r.province.en AS province,
              r.naics.id AS naics_code, r.hasP2Plan AS has_p2_plan, r.hasP2Activity AS has_p2_activity, fetched_at, page_id, place
       FROM (SELECT fetched_at, page_id, unnest(data) AS r, generate_subscripts(data, 1) AS place FROM registry_pages))
+    """
+
+MERGE_REGISTRY_FETCHES_SQL = f"""{_VERSIONS}
     SELECT * EXCLUDE (page_id, place, newest) FROM (
       SELECT *, row_number() OVER (PARTITION BY {_VERSION} ORDER BY fetched_at DESC, page_id DESC, place DESC) AS newest FROM versions)
     WHERE newest = 1 OR {_id('npri_id')} IS NULL OR {_year('year')} IS NULL"""
 
+REGISTRY_FLAG_CORRECTIONS_SQL = f"""{_VERSIONS}
+    SELECT npri_id, year, fetched_at, has_p2_plan, has_p2_activity, previous_fetched_at, previous_has_p2_plan, previous_has_p2_activity FROM (
+      SELECT *, lag(fetched_at) OVER w AS previous_fetched_at, lag(has_p2_plan) OVER w AS previous_has_p2_plan,
+             lag(has_p2_activity) OVER w AS previous_has_p2_activity
+      FROM (
+        SELECT {_id('npri_id')} AS npri_id, {_year('year')} AS year, fetched_at, has_p2_plan, has_p2_activity,
+               row_number() OVER (PARTITION BY {_VERSION}, fetched_at ORDER BY page_id DESC, place DESC) AS newest
+        FROM versions WHERE {_id('npri_id')} IS NOT NULL AND {_year('year')} IS NOT NULL)
+      WHERE newest = 1 WINDOW w AS (PARTITION BY npri_id, year ORDER BY fetched_at))
+    WHERE previous_fetched_at IS NOT NULL
+      AND (previous_has_p2_plan IS DISTINCT FROM has_p2_plan OR previous_has_p2_activity IS DISTINCT FROM has_p2_activity)"""
+
 ORACLE_SQL: dict[str, str] = {
+    "registry_flag_corrections": REGISTRY_FLAG_CORRECTIONS_SQL,
     "yearly_change_by_sector": YEARLY_CHANGE_BY_SECTOR_SQL,
     "plan_gap_movements": PLAN_GAP_MOVEMENTS_SQL,
     "plan_outcomes": PLAN_OUTCOMES_SQL,

@@ -129,6 +129,11 @@ def merge_registry_fetches(spark: SparkSession, input_dir: str) -> DataFrame:
     return merge_fetches(Stages(spark, input_dir).pages, new_work_dir(spark, "registry"))
 
 
+def registry_flag_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """P2 flags that a later fetch of the registry has changed."""
+    return registry.flag_corrections(registry.fetched_records(Stages(spark, input_dir).pages))
+
+
 def registry_match_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Near-miss names of facilities without a registry record."""
     s = Stages(spark, input_dir)

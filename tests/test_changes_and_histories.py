@@ -8,8 +8,10 @@ import pytest
 from test_exports_and_runs import HEADERS, _file, _files
 
 from plangap import schemas
-from plangap.operators import changes
+from plangap.operators import changes, reconcile
+from plangap.operators import registry as registry_ops
 from plangap.plans import exports, registry
+from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
 
 
@@ -87,6 +89,15 @@ def test_report_history_takes_each_year_from_its_highest_release(spark):
     assert exports.report_history(spark, at_once).columns == ["release", *exports.LANDED_COLUMNS]
 
 
+def test_headline_after_each_release(spark, sf_small):
+    got = {r.release: tuple(r)[1:] for r in exports.headline_by_release(spark, sf_small).collect()}
+    landed = exports.land_gas_exports(spark, sf_small)
+    first = min(got)
+    only = Stages(spark, sf_small).use(gas=landed.where(landed.release == first).drop("release"))
+    assert got[first] == tuple(reconcile.headline(only.enriched).first())
+    assert sorted(got) == sorted(r.release for r in landed.select("release").distinct().collect())
+
+
 def _page(i, day, rows):
     record = lambda npri, year, name, plan: {"npriID": npri, "year": year, "facility": name, "hasP2Plan": plan, "province": None, "naics": None}
     return {"page_id": i, "fetched_at": dt.datetime(2024, 1, day), "start_offset": 0, "records_total": 9, "data": [record(*r) for r in rows]}
@@ -108,3 +119,15 @@ def test_registry_fetches_in_any_order(spark):
             merged = registry.merge_fetches(frame(some), root)
         assert sorted((tuple(r) for r in merged.select("npri_id", "year", "facility_name", "has_p2_plan").collect()), key=str) == want
     assert merged.columns == ["npri_id", "ghgrp_id", "year", "facility_name", "province", "naics_code", "has_p2_plan", "has_p2_activity", "fetched_at"]
+
+
+def test_flags_that_a_later_fetch_changes(spark):
+    pages = [
+        _page(1, 1, [("22", "2020", "a", True), ("5", "2020", "b", None), ("0", "2020", "c", True)]),
+        _page(2, 1, [("22", "2020", "a", False)]),
+        _page(3, 2, [("22.0", "2020", "a", False), ("5", "2020", "b", None), ("0", "2020", "c", False)]),
+        _page(4, 3, [("22", "2020", "a", None), ("5", "2020", "b", True)]),
+    ]
+    out = registry_ops.flag_corrections(registry_ops.fetched_records(spark.createDataFrame(pages, schemas.REGISTRY_PAGE))).collect()
+    got = {(r.npri_id, r.year, r.fetched_at.day, r.previous_fetched_at.day, r.previous_has_p2_plan, r.has_p2_plan) for r in out}
+    assert got == {(22, 2020, 3, 2, False, None), (5, 2020, 3, 2, None, True)}
