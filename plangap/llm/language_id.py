@@ -7,9 +7,8 @@ predicted margins with every codeword under the logistic loss and takes the
 nearest one, so a single wrong bit does not change the answer; a text whose two
 nearest codewords are almost equally near is flagged as ambiguous.
 
-``fit`` learns from at most ``per_language`` texts of each language (those with
-the smallest hash of their id), which bounds what is counted and the model's
-size.  ``predict`` adds columns to every row and reads whole texts.
+``fit`` learns from about ``per_language`` texts of each language, drawn by hash,
+which bounds what is counted and the model's size.  ``predict`` adds columns to every row and reads whole texts.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -86,19 +85,17 @@ def codewords(n: int) -> np.ndarray:
 def fit(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int = 2000) -> LanguageModel:
     """Learn from rows with a text and a language; other rows are ignored.
 
+    Of languages with more rows, a share that gives about ``per_language`` is drawn by
+    hash where the rows lie, so a frequent language costs no task more than any other.
     With no usable row the model knows no language and answers ``und``.
     """
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= per_language)
-        .select("id")
-        .distinct()
-    )
-    sample = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sample = sample.join(F.broadcast(chosen), "id", "left_semi").select("text", "lang")
+    text, lang = F.col(text_col), F.col(lang_col)
+    rows = labelled.where(text.isNotNull() & lang.isNotNull())
+    # The model has a codeword for each language, so their list is short enough for the driver.
+    shares = {r.lang: min(1.0, per_language / r["count"]) for r in rows.groupBy(lang.alias("lang")).count().collect()}
+    share_of = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]) if shares else F.create_map(F.lit(""), F.lit(0.0))
+    drawn = F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 32)) / (1 << 32)
+    sample = rows.where(drawn < F.try_element_at(share_of, lang)).select(text.alias("text"), lang.alias("lang"))
 
     def count(batches):
         seen: dict[str, np.ndarray] = {}
