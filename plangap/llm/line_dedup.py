@@ -140,8 +140,12 @@ def drop_repeated_lines(
     lines.mapInArrow(suspects, f"id {id_type}, key binary").write.parquet(staged)
     suspected = spark.read.parquet(staged)
     repeated = suspected.groupBy("key").agg(F.countDistinct("id").alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs)
+    # Stored, so that the join below stands on plain shuffles, of which Spark splits
+    # those parts that a very frequent line makes large.
+    found = new_work_dir(spark, "repeated-lines")
+    repeated.select("key", "keeper").write.parquet(found)
     drops = (
-        suspected.join(repeated.select("key", "keeper"), "key")
+        suspected.join(spark.read.parquet(found), "key")
         .where(F.col("id") < F.col("keeper"))
         .groupBy("id")
         .agg(F.collect_set("key").alias("_drop"))
