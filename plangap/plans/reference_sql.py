@@ -2,7 +2,8 @@
 
 Every statement is one SELECT over the landed tables registered as views
 under their own names (``gas_reports``, ``source_reports``,
-``registry_pages``, ``dashboard_selections``, ``report_requests``).  The
+``registry_pages``, ``dashboard_selections``, ``report_requests``,
+``gas_exports``, ``export_headers``).  The
 shared ``WITH`` prelude restates the cleaning, matching and trend rules in
 plain SQL: window functions where the Spark jobs use aggregates, cross joins
 with predicates where they use keyed equi-joins.  It is written for
@@ -773,7 +774,124 @@ REGISTRY_FLAG_CORRECTIONS_SQL = f"""{_VERSIONS}
     WHERE previous_fetched_at IS NOT NULL
       AND (previous_has_p2_plan IS DISTINCT FROM has_p2_plan OR previous_has_p2_activity IS DISTINCT FROM has_p2_activity)"""
 
+PLAN_GAP_BREAKDOWN_SQL = _q(
+    """SELECT CASE grouping(naics_description, province) WHEN 0 THEN 'sector_province' WHEN 1 THEN 'sector' WHEN 2 THEN 'province' ELSE 'all' END AS level,
+       naics_description, province, count(*) AS top_emitters, count(*) FILTER (WHERE has_p2_plan = 0) AS without_plan,
+       round_even(100.0 * count(*) FILTER (WHERE has_p2_plan = 0) / count(*), 1) AS pct_without_plan,
+       CAST(coalesce(sum(latest_year_co2e_tonnes) FILTER (WHERE has_p2_plan = 0), 0) AS DECIMAL(28,2)) AS co2e_without_plan
+    FROM en WHERE latest_year_co2e_tonnes >= 100000
+    GROUP BY GROUPING SETS ((naics_description, province), (naics_description), (province), ()) HAVING count(*) > 0"""
+)
+
+PLAN_GAP_HISTORY_SQL = _q(
+    """SELECT CAST(year AS SMALLINT) AS year, count(*) AS top_emitters, count(*) FILTER (WHERE plan IS NOT TRUE) AS without_plan,
+       count(*) FILTER (WHERE plan IS NULL) AS without_record,
+       round_even(100.0 * count(*) FILTER (WHERE plan IS NOT TRUE) / count(*), 1) AS pct_without_plan
+    FROM (
+      SELECT year, (SELECT p.has_p2_plan FROM p2 p WHERE p.facility_id = yt.facility_id AND p.year <= yt.year
+                    ORDER BY p.year DESC, p.npri_id ASC NULLS LAST, p.has_p2_plan DESC LIMIT 1) AS plan
+      FROM yt WHERE total >= 100000)
+    GROUP BY year"""
+)
+
+SOURCE_GAS_RECONCILIATION_SQL = _q(
+    """SELECT facility_id, CAST(year AS SMALLINT) AS year, CAST(sum(gas) AS DECIMAL(28,2)) AS gas_total,
+       CAST(sum(source) AS DECIMAL(28,2)) AS source_total, CAST(sum(source) - sum(gas) AS DECIMAL(28,2)) AS difference
+    FROM (SELECT facility_id, year, quantity_co2e_tonnes AS gas, NULL AS source FROM gf
+          UNION ALL SELECT facility_id, year, NULL, quantity_co2e_tonnes FROM sf)
+    WHERE year IN (SELECT year FROM sf) GROUP BY facility_id, year"""
+)
+
+# DuckDB counts edited bytes, so accented letters become one byte each: capitals, which no key holds.
+_ONE_BYTE = "translate({}, 'àâäçèéêëîïôöùûü', 'ABCDEFGHIJKLMNO')"
+
+REGISTRY_MATCH_CANDIDATES_SQL = _q(
+    f""", missing AS (
+      SELECT facility_id, {_name_key('facility_name')} AS facility_name_key FROM dim
+      WHERE facility_id NOT IN (SELECT facility_id FROM p2 WHERE facility_id IS NOT NULL)
+    ), unlinked AS (
+      SELECT DISTINCT npri_id, {_name_key('facility_name')} AS registry_name_key FROM mf WHERE facility_id IS NULL AND npri_id IS NOT NULL
+    )
+    SELECT facility_id, npri_id, facility_name_key, registry_name_key, CAST(distance AS INTEGER) AS distance FROM (
+      SELECT *, row_number() OVER (PARTITION BY facility_id, npri_id ORDER BY distance, registry_name_key) AS nearest FROM (
+        SELECT *, levenshtein({_ONE_BYTE.format('facility_name_key')}, {_ONE_BYTE.format('registry_name_key')}) AS distance
+        FROM missing JOIN unlinked ON abs(length(facility_name_key) - length(registry_name_key)) <= 2
+        WHERE facility_name_key <> '' AND registry_name_key <> '')
+      WHERE distance <= 2)
+    WHERE nearest = 1"""
+)
+
+DASHBOARD_CARDS_SQL = f"""SELECT selection_id, total_co2e, total_facilities, pct_top_without_plan, avg_trend
+    FROM ({KPI_TOTAL_CO2E_SQL}) JOIN ({KPI_TOTAL_FACILITIES_SQL}) USING (selection_id)
+    JOIN ({KPI_PCT_TOP_WITHOUT_PLAN_SQL}) USING (selection_id) JOIN ({KPI_AVG_TREND_SQL}) USING (selection_id)"""
+
+_EXPORT_COLUMNS = (
+    "ghgrp_id reference_year facility_name province npri_id naics_code naics_description co2_tonnes ch4_tonnes ch4_co2e "
+    "n2o_tonnes n2o_co2e hfc_total_co2e pfc_total_co2e sf6_tonnes sf6_co2e total_co2e"
+).split()
+
+# The export files cut into fields, each with the comma or line end that follows it.
+_LANDED = f"""WITH tokens AS (
+      SELECT file_id, release, unnest(t) AS token, generate_subscripts(t, 1) AS pos
+      FROM (SELECT file_id, release, regexp_extract_all(ltrim(content, chr(65279)), '(?:"(?:[^"]|"")*"|[^,\\n]*?)(?:,|\\r?\\n)') AS t FROM gas_exports)
+    ), fields AS (
+      SELECT file_id, release, pos, regexp_replace(token, '(,|\\r?\\n)$', '') AS raw,
+             count(*) FILTER (WHERE token LIKE '%' || chr(10)) OVER (
+               PARTITION BY file_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS record
+      FROM tokens
+    ), placed AS (
+      SELECT file_id, release, record, row_number() OVER (PARTITION BY file_id, record ORDER BY pos) AS place,
+             NULLIF(CASE WHEN raw LIKE '"%' THEN replace(raw[2:-2], '""', '"') ELSE raw END, '') AS value
+      FROM fields
+    ), landed AS (
+      SELECT any_value(p.release) AS release,
+             {", ".join(f"max(p.value) FILTER (WHERE h.column_name = '{c}') AS {c}" for c in _EXPORT_COLUMNS)}
+      FROM placed p JOIN placed n ON n.file_id = p.file_id AND n.place = p.place AND n.record = 0
+      JOIN export_headers h ON h.header = n.value
+      WHERE p.record > 0 GROUP BY p.file_id, p.record
+    ), read AS (
+      SELECT *, {_year('reference_year')} AS year, {_num('total_co2e')} AS stated,
+             {" + ".join(f"coalesce({_num(c)}, 0)" for c in ("co2_tonnes", "ch4_co2e", "n2o_co2e", "hfc_total_co2e", "pfc_total_co2e", "sf6_co2e"))} AS gases
+      FROM landed
+    )
+    """
+
+LAND_GAS_EXPORTS_SQL = f"{_LANDED} SELECT * FROM landed"
+
+MERGE_EXPORT_RELEASES_SQL = f"""{_LANDED} SELECT release, {", ".join(_EXPORT_COLUMNS)} FROM read r
+    WHERE release = (SELECT max(n.release) FROM read n WHERE n.year = r.year)"""
+
+STATED_TOTAL_MISMATCHES_SQL = f"""{_LANDED} SELECT release, ghgrp_id, year, stated_total, gas_total,
+       CAST(stated_total - gas_total AS DECIMAL(28,2)) AS difference
+    FROM (SELECT *, CAST(round(stated, 2) AS DECIMAL(28,2)) AS stated_total, CAST(round(gases, 2) AS DECIMAL(28,2)) AS gas_total FROM read)
+    WHERE stated_total IS DISTINCT FROM gas_total"""
+
+RELEASE_RESTATEMENTS_SQL = f"""{_LANDED}, totals AS (
+      SELECT release, ghgrp_id, year, CAST(round(sum(gases), 2) AS DECIMAL(28,2)) AS total FROM read WHERE year IS NOT NULL GROUP BY ALL
+    ), steps AS (
+      SELECT release, lag(release) OVER (ORDER BY release) AS older FROM (SELECT DISTINCT release FROM landed)
+    ), compared AS (
+      SELECT DISTINCT s.release, s.older, n.year FROM steps s
+      JOIN totals n ON n.release = s.release JOIN totals o ON o.release = s.older AND o.year = n.year
+    ), sides AS (
+      SELECT c.release, t.ghgrp_id, t.year, t.total AS new, NULL AS old FROM compared c JOIN totals t ON t.release = c.release AND t.year = c.year
+      UNION ALL
+      SELECT c.release, t.ghgrp_id, t.year, NULL, t.total FROM compared c JOIN totals t ON t.release = c.older AND t.year = c.year
+    )
+    SELECT release, ghgrp_id, year, CASE WHEN max(old) IS NULL THEN 'added' WHEN max(new) IS NULL THEN 'withdrawn' ELSE 'restated' END AS change,
+       CAST(max(old) AS DECIMAL(28,2)) AS old_co2e, CAST(max(new) AS DECIMAL(28,2)) AS new_co2e
+    FROM sides GROUP BY release, ghgrp_id, year HAVING max(old) IS DISTINCT FROM max(new)"""
+
 ORACLE_SQL: dict[str, str] = {
+    "plan_gap_breakdown": PLAN_GAP_BREAKDOWN_SQL,
+    "plan_gap_history": PLAN_GAP_HISTORY_SQL,
+    "source_gas_reconciliation": SOURCE_GAS_RECONCILIATION_SQL,
+    "registry_match_candidates": REGISTRY_MATCH_CANDIDATES_SQL,
+    "dashboard_from_published_run": DASHBOARD_CARDS_SQL,
+    "land_gas_exports": LAND_GAS_EXPORTS_SQL,
+    "merge_export_releases": MERGE_EXPORT_RELEASES_SQL,
+    "stated_total_mismatches": STATED_TOTAL_MISMATCHES_SQL,
+    "release_restatements": RELEASE_RESTATEMENTS_SQL,
     "registry_flag_corrections": REGISTRY_FLAG_CORRECTIONS_SQL,
     "yearly_change_by_sector": YEARLY_CHANGE_BY_SECTOR_SQL,
     "plan_gap_movements": PLAN_GAP_MOVEMENTS_SQL,

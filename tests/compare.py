@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["gas_reports", "source_reports", "registry_pages", "dashboard_selections", "report_requests"]
+TABLES = ["gas_reports", "source_reports", "registry_pages", "dashboard_selections", "report_requests", "gas_exports", "export_headers"]
 
 
 @lru_cache(maxsize=2)
 def _loaded(input_dir: str) -> duckdb.DuckDBPyConnection:
-    """The landed tables, copied: long queries on views of Parquet files can fail inside DuckDB."""
-    con = duckdb.connect()
+    """The landed tables, copied. Long queries can fail inside DuckDB on views of Parquet files or with several threads."""
+    con = duckdb.connect(config={"threads": 1})
     for t in TABLES:
         con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{input_dir}/{t}.parquet')")
     return con
