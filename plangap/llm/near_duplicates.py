@@ -171,4 +171,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: i
     keyed = docs.withColumn("_copy_key", key)
     groups = near_duplicate_groups(keyed, "_copy_key", text_col, shingle, max_bits)
     copies = groups.where(F.col("_copy_key") != F.col("component_id")).select("_copy_key")
-    return keyed.join(copies, "_copy_key", "left_anti").dropDuplicates(["_copy_key"]).select(*docs.columns)
+    # A merge join leaves the rows dealt and sorted by the key, so that whole texts are shuffled only once.
+    return keyed.join(copies.hint("merge"), "_copy_key", "left_anti").dropDuplicates(["_copy_key"]).select(*docs.columns)
