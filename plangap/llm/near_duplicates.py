@@ -55,7 +55,8 @@ def fingerprint(text: Column, length: int = 3) -> Column:
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint_of(shingle_hashes(t or b"", length)) for t in texts.to_pylist()], pa.int64())
+        # One text is copied out of the batch at a time.
+        return pa.array([fingerprint_of(shingle_hashes(t.as_py() or b"", length)) for t in texts], pa.int64())
 
     return simhash(text.cast("binary"))
 
