@@ -169,8 +169,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: i
     an id are told apart by their texts, and of wholly equal ones a single row stays.
     """
     key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    keyed = docs.withColumn("_copy_key", key)
+    # With the type that it has when read back, the join and the deduplication share one shuffle of whole texts.
+    key_type = f"struct<no_id:boolean,id:{docs.schema[id_col].dataType.simpleString()},text:bigint>"
+    keyed = docs.withColumn("_copy_key", key.cast(key_type))
     groups = near_duplicate_groups(keyed, "_copy_key", text_col, shingle, max_bits)
     copies = groups.where(F.col("_copy_key") != F.col("component_id")).select("_copy_key")
-    # A merge join leaves the rows dealt and sorted by the key, so that whole texts are shuffled only once.
+    # A broadcast join would not leave the rows dealt by the key.
     return keyed.join(copies.hint("merge"), "_copy_key", "left_anti").dropDuplicates(["_copy_key"]).select(*docs.columns)
