@@ -129,6 +129,13 @@ def test_near_keys_finds_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_near_keys_does_not_broadcast_pieces(spark):
+    names = spark.range(50).select(F.concat(F.lit("plant "), "id").alias("key"))
+    pairs = near_keys(names, names)
+    assert pairs.collect()
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dashboard_answers_from_the_published_table(spark, sf_small):
     store = TableStore(spark, new_work_dir(spark, "dashboard"))
     cards = dashboards.refresh_dashboard(Stages(spark, sf_small), store)
