@@ -10,14 +10,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from plangap.config import FACT_ENRICHED
+from plangap.config import FACT_ENRICHED, P2_DOCUMENTS
 from plangap.operators import exports as ops
 from plangap.operators.near_names import near_keys
 from plangap.plans import dashboards, exports, jobs, trends
 from plangap.plans.stages import Stages
 from plangap.session import new_work_dir
-from plangap.sources.readers import read_input
-from plangap.sources.store import TableStore
+from plangap.sources.readers import read_documents, read_input
+from plangap.sources.store import TableStore, current_run
 
 HEADERS = {f"{c} / {c.upper()}, en": c for c in exports.LANDED_COLUMNS}
 
@@ -163,6 +163,19 @@ def test_loads_build_on_staged_tables(spark, sf_small):
     assert sorted(map(tuple, stages.yearly.collect())) == sorted(map(tuple, Stages(spark, sf_small).yearly.collect()))
 
 
+def test_refreshes_take_given_registry_records_and_pack_their_files(spark, sf_small):
+    root = new_work_dir(spark, "packed")
+    gas = read_input(spark, sf_small, "gas_reports").where("length(facility_name) <= 300")
+    records = TableStore(spark, new_work_dir(spark, "records")).write("records", Stages(spark, sf_small).records)
+    jobs.full_refresh(spark, sf_small, root, gas=gas, records=records)
+    run = current_run(spark, root)
+    for written in ("raw/p2_records", "clean/p2_records", f"store/{P2_DOCUMENTS}"):
+        files = spark.read.text(f"{run}/{written}").inputFiles()
+        assert files and all(f.endswith(".gz") for f in files), written
+    fresh = Stages(spark, sf_small).use(gas=gas).p2
+    assert sorted(map(repr, read_documents(spark, f"{run}/store/{P2_DOCUMENTS}").collect())) == sorted(map(repr, fresh.collect()))
+
+
 def test_history_of_releases_goes_on_where_it_stopped(spark, sf_small):
     inputs = new_work_dir(spark, "releases-in")
     for table in ("source_reports", "registry_pages", "export_headers"):
